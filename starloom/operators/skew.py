@@ -71,11 +71,13 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     )
 
 
-def hot_keys(big: DataFrame, on: Sequence[str], min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(big: DataFrame, on: Sequence[str], min_rows: int | None = None, limit: int | None = None) -> DataFrame:
     """The heaviest non-NULL keys of ``big`` with at least ``min_rows`` rows, at most ``limit`` of them.
 
     Counting uses partial aggregation, so a hot key is reduced inside each task before any shuffle.
     """
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    limit = MAX_HOT_KEYS if limit is None else limit
     not_null = None
     for c in on:
         e = F.col(c).isNotNull()
@@ -90,9 +92,9 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     salt_by: Sequence[str] | None = None,
-    min_rows: int = HOT_KEY_ROWS,
-    salts: int = SALTS,
-    limit: int = MAX_HOT_KEYS,
+    min_rows: int | None = None,
+    salts: int | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on the columns ``on`` (NULL never matches), salting hot keys.
 
@@ -102,6 +104,7 @@ def skew_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
+    salts = SALTS if salts is None else salts
     hot = F.broadcast(hot_keys(big, on, min_rows, limit).withColumn("_hot", F.lit(True)))
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]
     big_t = big.join(hot, list(on), "left").withColumn(
