@@ -30,6 +30,8 @@ BUCKET = "_bucket"
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 SALTS = 64
+# Number of range buckets for ordered scans; None follows spark.sql.shuffle.partitions (and AQE).
+BUCKETS: int | None = None
 
 
 def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buckets: int | None = None) -> DataFrame:
@@ -39,6 +41,7 @@ def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     split over several buckets.
     """
     work_dir(df.sparkSession)
+    buckets = BUCKETS if buckets is None else buckets
     spec = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(buckets, *spec) if buckets else df.repartitionByRange(*spec)
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
