@@ -20,8 +20,10 @@ from starloom.functions.dates import (
     lenient_date,
     month_start,
     packed_date,
+    instant_wall_clock,
     parse_visit_time,
     trim_space,
+    wall_clock_instant,
 )
 from starloom.functions.labels import device_brand, recode
 
@@ -42,5 +44,7 @@ __all__ = [
     "round_half_away_int",
     "to_double",
     "trim_space",
+    "wall_clock_instant",
+    "instant_wall_clock",
     "yes_no",
 ]

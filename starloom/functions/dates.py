@@ -69,3 +69,20 @@ def day_of_week(ts: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """Midnight on the first of the month, as a zoneless timestamp."""
     return F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts: Column) -> Column:
+    """A zoneless timestamp as the instant with the same wall-clock reading in UTC.
+
+    Event-time features (watermarks, time windows) need instants; reading the wall clock as UTC
+    keeps every hour exactly one hour long, whatever the session zone.
+    """
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), ts))
+
+
+def instant_wall_clock(ts: Column) -> Column:
+    """The inverse of :func:`wall_clock_instant`: the UTC wall-clock reading of an instant."""
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
