@@ -42,3 +42,17 @@ def consumer_identity_clusters(consumers: DataFrame, web_activity: DataFrame) ->
 
 def consumer_identity_clusters_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consumer_identity_clusters(read_table(spark, sf_dir, "consumers"), read_table(spark, sf_dir, "web_activity"))
+
+
+# Connected components by recursive reachability (DuckDB); cluster = smallest reachable id.
+CONSUMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT agrid20 AS node, 'm:' || md5_email AS token FROM consumers
+  WHERE agrid20 IS NOT NULL AND md5_email IS NOT NULL
+  UNION SELECT agrid20, 'd:' || device_id FROM web_activity WHERE agrid20 IS NOT NULL AND device_id IS NOT NULL),
+edges AS (SELECT DISTINCT a.node AS a, b.node AS b FROM links a JOIN links b ON a.token = b.token),
+nodes AS (SELECT agrid20 AS node FROM consumers WHERE agrid20 IS NOT NULL
+          UNION SELECT agrid20 FROM web_activity WHERE agrid20 IS NOT NULL),
+reach(a, b) AS (SELECT node, node FROM nodes UNION SELECT r.a, e.b FROM reach r JOIN edges e ON r.b = e.a)
+SELECT a AS agrid20, min(b) AS cluster_id FROM reach GROUP BY a
+"""

@@ -29,7 +29,7 @@ from starloom.functions import (
     round_decimal,
     round_half_away_int,
 )
-from starloom.operators.keys import with_dense_ids, with_unique_ids
+from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.operators.skew import skew_join
 from starloom.plans.common import table_counts, target_layer
 from starloom.sources.tables import Layer, read_source
@@ -77,8 +77,13 @@ def address_rows(stg: DataFrame) -> DataFrame:
 
 
 def load_addresses(stg: DataFrame) -> DataFrame:
-    """Address versions with codes as text, lenient dates and a dense ``address_id``."""
-    return with_dense_ids(address_rows(stg), "address_id")
+    """Address versions with codes as text, lenient dates and ``address_id`` 1..N.
+
+    Ids follow the ascending order of all columns (NULLs last), so a reload of the same source
+    gives every address the same id.
+    """
+    rows = address_rows(stg)
+    return ordered_dense_keys(rows, "address_id", rows.columns)
 
 
 def load_demographics(stg: DataFrame) -> DataFrame:
@@ -315,6 +320,14 @@ SELECT DISTINCT AGRID20 AS agrid20, ADDRESS AS street_address, CITY AS city, STA
 FROM auto_marketing
 """
 
+# Address versions with the ids this module gives them: ascending order of all columns.
+LOAD_ADDRESSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY agrid20 NULLS LAST, street_address NULLS LAST, city NULLS LAST,
+         state NULLS LAST, zip NULLS LAST, zip4 NULLS LAST, barcode NULLS LAST, dpv NULLS LAST,
+         load_date NULLS LAST, update_date NULLS LAST, ncoa_date NULLS LAST) AS BIGINT) AS address_id, *
+FROM ({ADDRESS_ROWS_SQL})
+"""
+
 # Visits without their ids.
 VISIT_ROWS_SQL = f"""
 SELECT AGRID20 AS agrid20, DEVICEID AS device_id,

@@ -111,3 +111,36 @@ def incremental_visit_append_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         out.path("web_activity"),
         snapshot_id(source_path),
     )
+
+
+# --- DuckDB statements of the same results ------------------------------------------------------
+
+def _elt_counts_sql() -> str:
+    from starloom.plans import normalise as N
+    from starloom.plans import star as S
+
+    layer = f"""
+    web_activity AS (SELECT row_number() OVER () AS activity_id, * FROM ({N.VISIT_ROWS_SQL})),
+    geo_location AS (
+      SELECT row_number() OVER () AS geo_id, w.activity_id, s.GEOCITY AS geo_city,
+             CAST(s.GEOPOSTALCODE AS VARCHAR) AS geo_postal_code,
+             CAST(s.GEOLAT AS DECIMAL(10,8)) AS geo_lat, CAST(s.GEOLONG AS DECIMAL(11,8)) AS geo_long
+      FROM (SELECT *, {N.VISIT_TIME_SQL.format(c="DATETIME")} AS ts FROM auto_marketing) s
+      JOIN web_activity w ON s.AGRID20 = w.agrid20 AND s.DEVICEID = w.device_id AND s.ts = w.activity_timestamp),
+    consumers AS ({N.LOAD_CONSUMERS_SQL}),
+    addresses AS ({N.ADDRESS_ROWS_SQL}),
+    demographics AS ({N.LOAD_DEMOGRAPHICS_SQL}),
+    properties AS ({N.LOAD_PROPERTIES_SQL}),
+    interests AS ({N.LOAD_INTERESTS_SQL})"""
+    return f"""
+WITH {layer}
+SELECT 'staging' AS table_name, (SELECT count(*) FROM auto_marketing) AS row_count
+UNION ALL SELECT table_name, row_count FROM ({N.NORMALISED_LAYER_COUNTS_SQL})
+UNION ALL SELECT table_name, row_count FROM ({S.STAR_SCHEMA_COUNTS_SQL})
+"""
+
+
+# Row counts of the fourteen tables a full refresh writes from the source.
+MARKETING_ELT_COUNTS_SQL = _elt_counts_sql()
+
+STAGE_SOURCE_SNAPSHOT_SQL = "SELECT * FROM auto_marketing"

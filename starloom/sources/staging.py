@@ -79,3 +79,13 @@ def snapshot(source: DataFrame, path: str) -> DataFrame:
 
 def read_staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
+
+
+# Expected columns with their presence and Spark type name, from DuckDB's catalogue of the source.
+SOURCE_SCHEMA_CHECK_SQL = (
+    "SELECT e.name AS column_name, c.column_name IS NOT NULL AS present, "
+    "CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' ELSE lower(c.data_type) END "
+    "AS found_type FROM (VALUES " + ", ".join(f"('{n}')" for n in SOURCE_COLUMN_NAMES) + ") e(name) "
+    "LEFT JOIN information_schema.columns c ON upper(c.column_name) = e.name AND c.table_name = 'auto_marketing'"
+)

@@ -274,3 +274,21 @@ def stream_consumer_profile_upsert_job(spark: SparkSession, sf_dir: str) -> Data
     paths = paths_for(spark, sf_dir, "profile_upsert")
     start_profile_upsert(source_stream(spark, _source_path(sf_dir)), paths).awaitTermination()
     return read_profiles(spark, paths.sink)
+
+
+# --- DuckDB statements of the final results -----------------------------------------------------
+
+def _visit_time_sql() -> str:
+    from starloom.plans.normalise import VISIT_TIME_SQL
+
+    return VISIT_TIME_SQL.format(c="DATETIME")
+
+
+# Visits per month of the parsed time once every source row has arrived.
+STREAM_MONTHLY_VISITS_SQL = (
+    f"SELECT CAST(date_trunc('month', {_visit_time_sql()}) AS TIMESTAMP) AS activity_month, count(*) AS visits "
+    "FROM auto_marketing GROUP BY 1"
+)
+
+# Every distinct source row once.
+STREAM_SOURCE_DEDUP_SQL = "SELECT DISTINCT * FROM auto_marketing"

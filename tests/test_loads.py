@@ -22,6 +22,7 @@ def test_addresses_rows_and_dense_ids(spark, sf, duck):
     src = read_source(spark, sf)
     out = N.load_addresses(src)
     assert_same_rows(out.drop("address_id"), duck, N.ADDRESS_ROWS_SQL)
+    assert_same_rows(N.load_addresses_job(spark, sf), duck, N.LOAD_ADDRESSES_SQL)
     ids = [r[0] for r in out.select("address_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
 
