@@ -95,6 +95,17 @@ def late_visit_detection(web_activity: DataFrame) -> DataFrame:
     )
 
 
+def consumer_session_summary(sessions: DataFrame) -> DataFrame:
+    """Per consumer: number of sessions, visits per session on average, and the longest session in
+    minutes, from the output of :func:`consumer_visit_sessions`."""
+    length = F.timestamp_diff("MINUTE", F.col("session_start"), F.col("session_end"))
+    return sessions.groupBy("agrid20").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.round(F.avg("visits"), 6).alias("avg_visits_per_session"),
+        F.max(length).cast("long").alias("longest_session_minutes"),
+    )
+
+
 def consumer_visit_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consumer_visit_rank(read_table(spark, sf_dir, "web_activity"))
 
@@ -103,6 +114,10 @@ def consumer_visit_sessions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consumer_visit_sessions(read_table(spark, sf_dir, "web_activity"))
 
 
+def consumer_session_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return consumer_session_summary(consumer_visit_sessions(read_table(spark, sf_dir, "web_activity")))
+
+
 def late_visit_detection_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return late_visit_detection(read_table(spark, sf_dir, "web_activity"))
 
@@ -139,3 +154,9 @@ SELECT activity_id, agrid20, activity_timestamp,
        row_number() OVER (PARTITION BY agrid20 ORDER BY activity_timestamp ASC NULLS LAST, activity_id) AS visit_rank
 FROM web_activity
 """
+
+CONSUMER_SESSION_SUMMARY_SQL = f"""
+SELECT agrid20, count(*) AS sessions, round(avg(visits), 6) AS avg_visits_per_session,
+       CAST(max(date_diff('minute', session_start, session_end)) AS BIGINT) AS longest_session_minutes
+FROM ({CONSUMER_VISIT_SESSIONS_SQL}) GROUP BY agrid20
+"""

@@ -121,6 +121,20 @@ def inactive_consumers(consumers: DataFrame, web_activity: DataFrame) -> DataFra
     return versions.join(seen, "agrid20", "left_anti")
 
 
+def shared_devices(web_activity: DataFrame) -> DataFrame:
+    """Devices whose visits came from several consumer ids, with the number of ids and visits.
+
+    Such devices link ids in identity resolution and credit one device's visits to several people.
+    Visits are first reduced to distinct (device, id) pairs with their visit counts.
+    """
+    pairs = web_activity.where(F.col("device_id").isNotNull() & F.col("agrid20").isNotNull()).groupBy(
+        "device_id", "agrid20"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("consumer_ids"), F.sum("_n").cast("long").alias("visits")
+    ).where(F.col("consumer_ids") >= 2)
+
+
 def geo_fanout_profile(geo_location: DataFrame) -> DataFrame:
     """Activities that got several locations when locations were re-attached."""
     return (
@@ -247,6 +261,10 @@ def inactive_consumers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inactive_consumers(read_table(spark, sf_dir, "consumers"), read_table(spark, sf_dir, "web_activity"))
 
 
+def shared_devices_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return shared_devices(read_table(spark, sf_dir, "web_activity"))
+
+
 def geo_fanout_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return geo_fanout_profile(read_table(spark, sf_dir, "geo_location"))
 
@@ -387,3 +405,8 @@ DECLARED_LENGTH_CHECK_SQL = " UNION ALL ".join(
 )
 
 SOURCE_PREVIEW_COUNT_SQL = "SELECT least(100, count(*)) FROM auto_marketing"
+
+SHARED_DEVICES_SQL = """
+SELECT device_id, count(DISTINCT agrid20) AS consumer_ids, count(*) AS visits FROM web_activity
+WHERE device_id IS NOT NULL AND agrid20 IS NOT NULL GROUP BY device_id HAVING count(DISTINCT agrid20) >= 2
+"""

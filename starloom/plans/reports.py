@@ -149,6 +149,16 @@ def veteran_visits_by_month(web_activity: DataFrame, interests: DataFrame) -> Da
     )
 
 
+def monthly_visits_by_category(web_activity: DataFrame) -> DataFrame:
+    """Visits per (calendar month, first-level page category), the trend view of traffic sources.
+
+    NULL month (unparsed time) and NULL category are groups of their own.
+    """
+    return web_activity.groupBy(
+        month_start(F.col("activity_timestamp")).alias("activity_month"), F.col("page_level_cat1").alias("category")
+    ).agg(F.count(F.lit(1)).alias("visits"))
+
+
 def report_union(reports: dict[str, DataFrame]) -> DataFrame:
     """The five chart reports recast to (report, label_1, label_2, value)."""
     shaped = {
@@ -233,6 +243,10 @@ def veteran_visits_by_month_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return veteran_visits_by_month(_wa(spark, sf_dir), read_table(spark, sf_dir, "interests"))
 
 
+def monthly_visits_by_category_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return monthly_visits_by_category(_wa(spark, sf_dir))
+
+
 def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the five chart reports, write each as its own output, and return them as one table."""
     wa, addresses = _wa(spark, sf_dir), read_table(spark, sf_dir, "addresses")
@@ -334,3 +348,9 @@ UNION ALL SELECT 'device_brand_visits', device_brand, NULL, session_count FROM (
 UNION ALL SELECT 'top_states', state, NULL, resident_count FROM ({TOP_STATES_SQL})
 UNION ALL SELECT 'top_cities', city, state, resident_count FROM ({TOP_CITIES_SQL})
 """
+
+MONTHLY_VISITS_BY_CATEGORY_SQL = """
+SELECT CAST(date_trunc('month', activity_timestamp) AS TIMESTAMP) AS activity_month, page_level_cat1 AS category,
+       count(*) AS visits
+FROM web_activity GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ CASES = [
     (J.consumer_visit_rank_job, J.CONSUMER_VISIT_RANK_SQL),
     (J.consumer_visit_sessions_job, J.CONSUMER_VISIT_SESSIONS_SQL),
     (J.late_visit_detection_job, J.LATE_VISIT_DETECTION_SQL),
+    (J.consumer_session_summary_job, J.CONSUMER_SESSION_SUMMARY_SQL),
 ]
 
 

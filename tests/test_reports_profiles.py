@@ -25,6 +25,8 @@ CASES = [
     (R.income_by_state_job, R.INCOME_BY_STATE_SQL),
     (R.veteran_visits_by_month_job, R.VETERAN_VISITS_BY_MONTH_SQL),
     (R.report_refresh_job, R.REPORT_REFRESH_SQL),
+    (R.monthly_visits_by_category_job, R.MONTHLY_VISITS_BY_CATEGORY_SQL),
+    (P.shared_devices_job, P.SHARED_DEVICES_SQL),
     (P.audit_primary_keys_job, P.AUDIT_PRIMARY_KEYS_SQL),
     (P.audit_foreign_keys_job, P.AUDIT_FOREIGN_KEYS_SQL),
     (P.key_audit_suite_job, P.KEY_AUDIT_SUITE_SQL),
