@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.session import work_dir
 
@@ -32,6 +33,10 @@ MAX_HOT_KEYS = 10_000
 SALTS = 64
 # Number of range buckets for ordered scans; None follows spark.sql.shuffle.partitions (and AQE).
 BUCKETS: int | None = None
+# Share of the large side that is sampled to find hot keys. A key with HOT_KEY_ROWS rows shows up
+# about HOT_KEY_ROWS * HOT_KEY_SAMPLE times in the sample, far above noise; the sample only decides
+# which keys are salted, so it never changes the join result.
+HOT_KEY_SAMPLE = 0.01
 
 
 def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buckets: int | None = None) -> DataFrame:
@@ -47,12 +52,19 @@ def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _group_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-NULL stand-ins for the group keys: a value column and a NULL flag per key.
+
+    NULL keys then form one group under plain equality, so a window and a join on these columns
+    share one hash partitioning and the large side is shuffled once.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        value = F.col(k) if isinstance(dtype, T.StringType) else F.col(k).cast("string")
+        df = df.withColumn(f"_gv{i}", F.coalesce(value, F.lit(""))).withColumn(f"_gn{i}", F.col(k).isNull())
+        cols += [f"_gv{i}", f"_gn{i}"]
+    return df, cols
 
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
@@ -61,32 +73,45 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     Equivalent to ``row_number() over (partition by keys order by order)`` but skew-safe: a hot
     group is ranked in pieces, each piece offset by the row count of the pieces before it.
     """
-    b = range_buckets(df, keys, order)
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order)))
-    counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = counts.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior"))
-    p = prior.alias("p")
-    joined = local.alias("l").join(p, null_safe_on(local.alias("l"), p, [*keys, BUCKET]))
+    grouped, gcols = _group_columns(df, keys)
+    b = range_buckets(grouped, gcols, order)
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*gcols, BUCKET).orderBy(*order)))
+    counts = b.groupBy(*gcols, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*gcols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = counts.select(*gcols, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior"))
+    joined = local.join(prior, [*gcols, BUCKET])
     return joined.select(
-        *[F.col(f"l.`{c}`") for c in df.columns],
-        (F.col("p._prior") + F.col("l._local")).cast("long").alias(out),
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_prior") + F.col("_local")).cast("long").alias(out),
     )
 
 
-def hot_keys(big: DataFrame, on: Sequence[str], min_rows: int | None = None, limit: int | None = None) -> DataFrame:
-    """The heaviest non-NULL keys of ``big`` with at least ``min_rows`` rows, at most ``limit`` of them.
+def hot_keys(
+    big: DataFrame,
+    on: Sequence[str],
+    min_rows: int | None = None,
+    limit: int | None = None,
+    sample: float | None = None,
+) -> DataFrame:
+    """The heaviest non-NULL keys of ``big`` with about ``min_rows`` rows or more, at most ``limit``.
 
-    Counting uses partial aggregation, so a hot key is reduced inside each task before any shuffle.
+    Keys are counted in a ``sample`` of the rows (all rows when ``sample`` is 1) with partial
+    aggregation, so a hot key is reduced inside each task before any shuffle.
     """
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     limit = MAX_HOT_KEYS if limit is None else limit
+    fraction = HOT_KEY_SAMPLE if sample is None else sample
     not_null = None
     for c in on:
         e = F.col(c).isNotNull()
         not_null = e if not_null is None else not_null & e
-    counts = big.where(not_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_key_rows"))
-    return counts.where(F.col("_key_rows") >= min_rows).orderBy(F.col("_key_rows").desc()).limit(limit).select(*on)
+    probe = big.where(not_null)
+    threshold = min_rows
+    if fraction < 1:
+        probe = probe.sample(fraction=fraction, seed=7)
+        threshold = max(1, int(min_rows * fraction / 2))
+    counts = probe.groupBy(*on).agg(F.count(F.lit(1)).alias("_key_rows"))
+    return counts.where(F.col("_key_rows") >= threshold).orderBy(F.col("_key_rows").desc()).limit(limit).select(*on)
 
 
 def skew_join(

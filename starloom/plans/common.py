@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,5 +38,19 @@ def table_counts(spark: SparkSession, layer: Layer, names: list[str]) -> DataFra
     return out
 
 
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent Spark jobs (for example table writes) from several threads at once.
+
+    Each job still runs distributed; submitting them together lets the scheduler overlap their
+    stages instead of leaving executors idle while one small job's tasks finish. The first failure
+    is raised.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)

@@ -31,7 +31,7 @@ from starloom.functions import (
 )
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.operators.skew import skew_join
-from starloom.plans.common import table_counts, target_layer
+from starloom.plans.common import run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_source
 
 
@@ -189,9 +189,9 @@ def write_normalised_layer(stg: DataFrame, layer: Layer) -> list[str]:
     locations point at are the stored ones.
     """
     spark = stg.sparkSession
-    for name, (fn, table) in LOADERS.items():
-        layer.write(fn(stg), table)
-    layer.write(load_web_activity(stg), schemas.WEB_ACTIVITY)
+    tasks = {name: (lambda fn=fn, table=table: layer.write(fn(stg), table)) for name, (fn, table) in LOADERS.items()}
+    tasks["web_activity"] = lambda: layer.write(load_web_activity(stg), schemas.WEB_ACTIVITY)
+    run_concurrently(tasks)
     layer.write(load_geo_location(stg, layer.read(spark, "web_activity")), schemas.GEO_LOCATION)
     return [t.name for t in schemas.NORMALISED_TABLES]
 

@@ -22,7 +22,7 @@ from starloom import schemas
 from starloom.functions import date_key, day_of_week, to_double, yes_no
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.operators.skew import rank_within_groups, skew_join
-from starloom.plans.common import table_counts, target_layer
+from starloom.plans.common import run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_table
 
 STAR_INPUTS = ["web_activity", "consumers", "demographics", "interests", "geo_location", "addresses", "properties"]
@@ -176,17 +176,17 @@ def fact_marketing(joined: DataFrame) -> DataFrame:
 def write_dimensions(spark: SparkSession, src: Layer, out: Layer) -> dict[str, DataFrame]:
     """Build and write the four dimensions from the layer in ``src``; return them as stored."""
     wa = src.read(spark, "web_activity")
-    return {
-        "dim_date": out.write(dim_date(wa), schemas.DIM_DATE),
-        "dim_consumer": out.write(
+    return run_concurrently({
+        "dim_date": lambda: out.write(dim_date(wa), schemas.DIM_DATE),
+        "dim_consumer": lambda: out.write(
             dim_consumer(src.read(spark, "consumers"), src.read(spark, "demographics"), src.read(spark, "interests")),
             schemas.DIM_CONSUMER,
         ),
-        "dim_geography": out.write(
+        "dim_geography": lambda: out.write(
             dim_geography(src.read(spark, "geo_location"), wa, src.read(spark, "addresses")), schemas.DIM_GEOGRAPHY
         ),
-        "dim_source": out.write(dim_source(wa), schemas.DIM_SOURCE),
-    }
+        "dim_source": lambda: out.write(dim_source(wa), schemas.DIM_SOURCE),
+    })
 
 
 def write_star(spark: SparkSession, src: Layer, out: Layer) -> list[str]:
