@@ -17,13 +17,15 @@ from starloom.functions.dates import (
     VISIT_TIME_FORMAT,
     date_key,
     day_of_week,
+    instant_wall_clock,
     lenient_date,
+    minutes_between,
     month_start,
     packed_date,
-    instant_wall_clock,
     parse_visit_time,
     trim_space,
     wall_clock_instant,
+    wall_clock_seconds,
 )
 from starloom.functions.labels import device_brand, recode
 
@@ -34,8 +36,10 @@ __all__ = [
     "date_key",
     "day_of_week",
     "device_brand",
+    "instant_wall_clock",
     "flag_true",
     "lenient_date",
+    "minutes_between",
     "month_start",
     "packed_date",
     "parse_visit_time",
@@ -45,6 +49,6 @@ __all__ = [
     "to_double",
     "trim_space",
     "wall_clock_instant",
-    "instant_wall_clock",
+    "wall_clock_seconds",
     "yes_no",
 ]

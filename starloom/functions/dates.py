@@ -71,7 +71,20 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+def wall_clock_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00 to a zoneless timestamp's wall-clock reading.
+
+    Built from the calendar date and clock fields, so no session zone takes part (Spark's
+    ``timestamp_diff`` on zoneless values goes through the session zone and is off by an hour
+    across a daylight-saving change).
+    """
+    days = F.date_diff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """Whole minutes from ``start`` to ``end`` (zoneless), truncated toward zero."""
+    return ((wall_clock_seconds(end) - wall_clock_seconds(start)) / 60).cast("long")
 
 
 def wall_clock_instant(ts: Column) -> Column:
@@ -80,9 +93,16 @@ def wall_clock_instant(ts: Column) -> Column:
     Event-time features (watermarks, time windows) need instants; reading the wall clock as UTC
     keeps every hour exactly one hour long, whatever the session zone.
     """
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), ts))
+    return F.timestamp_seconds(wall_clock_seconds(ts))
 
 
 def instant_wall_clock(ts: Column) -> Column:
     """The inverse of :func:`wall_clock_instant`: the UTC wall-clock reading of an instant."""
-    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+    secs = F.unix_seconds(ts)
+    days = F.floor(secs / 86400).cast("int")
+    rest = secs - days.cast("long") * 86400
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (rest / 3600).cast("int"), ((rest % 3600) / 60).cast("int"), (rest % 60).cast("decimal(16,6)"),
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions import minutes_between
 from starloom.operators.skew import BUCKET, range_buckets, rank_within_groups
 from starloom.sources.tables import read_table
 
@@ -91,14 +92,14 @@ def late_visit_detection(web_activity: DataFrame) -> DataFrame:
     late = seen.where(F.col("_newest_before") >= ts + F.expr(LATENESS))
     return late.select(
         "activity_id", "agrid20", ts,
-        F.timestamp_diff("MINUTE", ts, F.col("_newest_before")).cast("long").alias("lateness_minutes"),
+        minutes_between(ts, F.col("_newest_before")).alias("lateness_minutes"),
     )
 
 
 def consumer_session_summary(sessions: DataFrame) -> DataFrame:
     """Per consumer: number of sessions, visits per session on average, and the longest session in
     minutes, from the output of :func:`consumer_visit_sessions`."""
-    length = F.timestamp_diff("MINUTE", F.col("session_start"), F.col("session_end"))
+    length = minutes_between(F.col("session_start"), F.col("session_end"))
     return sessions.groupBy("agrid20").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.round(F.avg("visits"), 6).alias("avg_visits_per_session"),
