@@ -26,8 +26,8 @@ from starloom.session import work_dir
 
 BUCKET = "_bucket"
 
-# Defaults for hot-key salting: keys with at least this many rows on the large side are hot; at
-# most this many hot keys are salted (the heaviest ones); each hot key is spread over this many salts.
+# Defaults for hot-key salting: keys producing at least this many joined rows are hot; at most this
+# many hot keys are salted (the heaviest ones); each hot key is spread over this many salts.
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 SALTS = 64
@@ -92,11 +92,15 @@ def hot_keys(
     min_rows: int | None = None,
     limit: int | None = None,
     sample: float | None = None,
+    small: DataFrame | None = None,
 ) -> DataFrame:
-    """The heaviest non-NULL keys of ``big`` with about ``min_rows`` rows or more, at most ``limit``.
+    """The heaviest non-NULL join keys, at most ``limit`` of them.
 
-    Keys are counted in a ``sample`` of the rows (all rows when ``sample`` is 1) with partial
-    aggregation, so a hot key is reduced inside each task before any shuffle.
+    A key's weight is the number of output rows it produces: its estimated row count on the large
+    side times its row count on ``small`` (one when ``small`` is not given or has no row for it).
+    Keys weighing about ``min_rows`` or more are hot. The large side is counted in a ``sample`` of
+    its rows (all rows when ``sample`` is 1); both counts use partial aggregation, so a hot key is
+    reduced inside each task before any shuffle.
     """
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     limit = MAX_HOT_KEYS if limit is None else limit
@@ -106,12 +110,19 @@ def hot_keys(
         e = F.col(c).isNotNull()
         not_null = e if not_null is None else not_null & e
     probe = big.where(not_null)
-    threshold = min_rows
+    slack = 1.0
     if fraction < 1:
         probe = probe.sample(fraction=fraction, seed=7)
-        threshold = max(1, int(min_rows * fraction / 2))
-    counts = probe.groupBy(*on).agg(F.count(F.lit(1)).alias("_key_rows"))
-    return counts.where(F.col("_key_rows") >= threshold).orderBy(F.col("_key_rows").desc()).limit(limit).select(*on)
+        slack = 0.5  # sampling noise: accept keys whose estimate reaches half the threshold
+    counts = probe.groupBy(*on).agg((F.count(F.lit(1)) / F.lit(min(fraction, 1.0))).alias("_big_rows"))
+    if small is not None:
+        small_counts = small.where(not_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_small_rows"))
+        counts = counts.join(small_counts, list(on), "left")
+        weight = F.col("_big_rows") * F.coalesce(F.col("_small_rows"), F.lit(1))
+    else:
+        weight = F.col("_big_rows")
+    hot = counts.withColumn("_weight", weight).where(F.col("_weight") >= F.lit(min_rows * slack))
+    return hot.orderBy(F.col("_weight").desc()).limit(limit).select(*on)
 
 
 def skew_join(
@@ -133,7 +144,7 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     salts = SALTS if salts is None else salts
-    hot = F.broadcast(hot_keys(big, on, min_rows, limit).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(big, on, min_rows, limit, small=small).withColumn("_hot", F.lit(True)))
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]
     big_t = big.join(hot, list(on), "left").withColumn(
         "_salt",

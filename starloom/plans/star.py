@@ -158,17 +158,21 @@ def fact_joined(
     )
 
 
+def rank_fact_rows(joined: DataFrame) -> DataFrame:
+    """Give every fact row a ``Fact_ID`` and rank each consumer's rows by time (NULL times last).
+
+    Equal times are ordered by ``Fact_ID``. Because that makes every sort key unique, the range
+    buckets behind the rank can split even a mass of otherwise identical rows of one consumer.
+    All input columns are kept.
+    """
+    with_ids = with_unique_ids(joined, "Fact_ID")
+    order = [F.col("Visit_Timestamp").asc_nulls_last(), F.col("Fact_ID").asc()]
+    return rank_within_groups(with_ids, ["agrid20"], order, "User_Visit_Rank")
+
+
 def fact_marketing(joined: DataFrame) -> DataFrame:
-    """Rank each consumer's fact rows by time (NULL times last) and give every row a ``Fact_ID``."""
-    order = [
-        F.col("Visit_Timestamp").asc_nulls_last(),
-        F.col("Consumer_ID").asc_nulls_last(),
-        F.col("Geo_ID").asc_nulls_last(),
-        F.col("Source_ID").asc_nulls_last(),
-        F.col("Purchase_Price").asc_nulls_last(),
-    ]
-    ranked = rank_within_groups(joined, ["agrid20"], order, "User_Visit_Rank")
-    return with_unique_ids(ranked.drop("agrid20"), "Fact_ID")
+    """The fact table's columns of :func:`rank_fact_rows` (the consumer id is not kept)."""
+    return rank_fact_rows(joined).select(*[c for c, _ in schemas.FACT_MARKETING.columns])
 
 
 # --- writing the star ---------------------------------------------------------------------------

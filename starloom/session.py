@@ -30,9 +30,15 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     }
 
 
-def local_session(cores: int | str = "*", app: str = "starloom", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the recommended settings (for command-line runs and tests)."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int | str = "*", app: str = "starloom", shuffle_partitions: int = 8, memory: str = "8g"
+) -> SparkSession:
+    """A local session with the recommended settings (for command-line runs and tests).
+
+    In local mode all tasks share the driver's heap, so ``memory`` sizes it (it takes effect when
+    this call starts the JVM).
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for k, v in recommended_conf(shuffle_partitions).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -52,7 +52,7 @@ def test_fact_rows_and_ranks(spark, sf, duck):
         S.dim_source(read_table(spark, sf, "web_activity")),
         read_table(spark, sf, "properties"),
     )
-    ranked = S.fact_marketing(joined.withColumn("_agrid", F.col("agrid20"))).select("_agrid", "User_Visit_Rank", "Visit_Timestamp")
+    ranked = S.rank_fact_rows(joined).select(F.col("agrid20").alias("_agrid"), "User_Visit_Rank", "Visit_Timestamp")
     stats = ranked.groupBy("_agrid").agg(F.count("*").alias("n"), F.min("User_Visit_Rank").alias("lo"),
                                          F.max("User_Visit_Rank").alias("hi"),
                                          F.countDistinct("User_Visit_Rank").alias("d"))
