@@ -4,8 +4,8 @@
     python -m starloom <job> <input folder> [--output FOLDER] [--show N] [--master local[8]]
 
 ``<job>`` is a job name such as ``marketing_elt_full_refresh`` or ``top_cities``. With ``--output``
-the job's result is written there as Parquet (replacing earlier contents); otherwise the first
-``--show`` rows are printed.
+the job's result is written there as a new Parquet table (the folder must not exist yet);
+otherwise the first ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.input)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -11,17 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.session import output_dir
+from starloom.sources import runs
 from starloom.sources.tables import Layer
 
 
+def job_root(spark: SparkSession, input_folder: str, purpose: str) -> str:
+    """The stable folder holding every run of one job over one input folder."""
+    tag = hashlib.sha1(input_folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/{purpose}-{tag}"
+
+
 def target_layer(spark: SparkSession, input_folder: str, purpose: str) -> Layer:
-    """The output folder of a job for one input folder.
+    """A fresh run folder for one run of a job over one input folder.
 
-    The same job over the same input always writes to the same place, so a rerun replaces its
-    earlier output instead of adding another copy.
+    Readers use the latest complete run (:func:`latest_layer`), so a rerun replaces the earlier
+    output that readers see without touching its files.
     """
-    tag = hashlib.sha1(input_folder.rstrip("/").encode()).hexdigest()[:12]
-    return Layer(f"{output_dir(spark)}/{purpose}-{tag}")
+    return Layer(runs.new_run_folder(job_root(spark, input_folder, purpose)))
+
+
+def finish_run(spark: SparkSession, layer: Layer) -> None:
+    """Mark a run folder complete; it becomes the job's current output."""
+    runs.mark_complete(spark, layer.folder)
+
+
+def latest_layer(spark: SparkSession, input_folder: str, purpose: str) -> Layer | None:
+    """The job's current output: its latest complete run, or None."""
+    found = runs.latest_complete(spark, job_root(spark, input_folder, purpose))
+    return Layer(found) if found else None
 
 
 def table_counts(spark: SparkSession, layer: Layer, names: list[str]) -> DataFrame:

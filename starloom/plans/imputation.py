@@ -15,7 +15,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.common import target_layer
+from starloom.plans.common import finish_run, target_layer
 from starloom.sources.tables import read_table
 
 SEED = 20240301
@@ -86,4 +86,7 @@ def income_code_imputation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train, predict, and write the predictions apart from the demographics table."""
     preds = income_code_imputation(*(read_table(spark, sf_dir, t) for t in ("demographics", "properties",
                                                                              "interests", "addresses")))
-    return target_layer(spark, sf_dir, "income_predictions").write(preds, name="income_code_predictions")
+    out = target_layer(spark, sf_dir, "income_predictions")
+    written = out.write(preds, name="income_code_predictions")
+    finish_run(spark, out)
+    return written

@@ -31,7 +31,7 @@ from starloom.functions import (
 )
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.operators.skew import skew_join
-from starloom.plans.common import run_concurrently, table_counts, target_layer
+from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_source
 
 
@@ -199,7 +199,9 @@ def write_normalised_layer(stg: DataFrame, layer: Layer) -> list[str]:
 def _single_load_job(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     fn, table = LOADERS[name]
     layer = target_layer(spark, sf_dir, f"load-{name}")
-    return layer.write(fn(read_source(spark, sf_dir)), table)
+    out = layer.write(fn(read_source(spark, sf_dir)), table)
+    finish_run(spark, layer)
+    return out
 
 
 def load_consumers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -235,7 +237,9 @@ def load_interests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_web_activity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the web_activity table from the source in ``sf_dir`` and return it."""
     layer = target_layer(spark, sf_dir, "load-web_activity")
-    return layer.write(load_web_activity(read_source(spark, sf_dir)), schemas.WEB_ACTIVITY)
+    out = layer.write(load_web_activity(read_source(spark, sf_dir)), schemas.WEB_ACTIVITY)
+    finish_run(spark, layer)
+    return out
 
 
 def load_geo_location_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -243,13 +247,16 @@ def load_geo_location_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     layer = target_layer(spark, sf_dir, "load-geo_location")
     src = read_source(spark, sf_dir)
     layer.write(load_web_activity(src), schemas.WEB_ACTIVITY)
-    return layer.write(load_geo_location(src, layer.read(spark, "web_activity")), schemas.GEO_LOCATION)
+    out = layer.write(load_geo_location(src, layer.read(spark, "web_activity")), schemas.GEO_LOCATION)
+    finish_run(spark, layer)
+    return out
 
 
 def normalised_layer_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all eight normalised tables from the source in ``sf_dir``; return their row counts."""
     layer = target_layer(spark, sf_dir, "normalised")
     names = write_normalised_layer(read_source(spark, sf_dir), layer)
+    finish_run(spark, layer)
     return table_counts(spark, layer, names)
 
 

@@ -2,14 +2,16 @@
 
 ``run_elt`` is a full refresh: it snapshots the source into staging, loads the eight normalised
 tables from staging, then the four dimensions and the fact from those tables, each step writing
-its table in overwrite mode and reading it back before the next step uses it. Running it again over
-the same source, or after a run stopped part-way, replaces every table with identical contents:
-nothing is appended twice and no table keeps rows of an earlier run.
+its table and reading it back before the next step uses it. Every run writes into a fresh run
+folder and becomes the current output only when complete, so running it again over the same
+source, or after a run stopped part-way, gives a current output with identical contents: nothing is
+appended twice and no table keeps rows of an earlier run.
 
 ``append_visits`` extends an existing visits table with a new source snapshot. Each snapshot
-becomes its own ``batch=<id>`` partition written with dynamic partition overwrite, so a restarted
-append replaces its own half-written batch instead of adding a second copy, and existing batches
-are never touched. The new ids continue after the largest existing id with no gaps.
+becomes its own ``batch=<id>`` partition, written to a fresh attempt folder and published under
+its final name only if that batch is not there yet, so a restarted append never adds a second
+copy and existing batches are never touched. The new ids continue after the largest existing id
+with no gaps.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators.keys import with_dense_ids
-from starloom.plans.common import table_counts, target_layer
+from starloom.plans.common import finish_run, job_root, table_counts, target_layer
+from starloom.sources import runs
 from starloom.plans.normalise import visit_rows, write_normalised_layer
 from starloom.plans.star import write_star
 from starloom.sources import staging
@@ -47,7 +50,7 @@ def create_layer_tables(spark: SparkSession, target: Layer) -> DataFrame:
     Returns one row per table: name, number of columns and row count (zero).
     """
     for table in schemas.ALL_TABLES.values():
-        spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(target.path(table.name))
+        spark.createDataFrame([], table.schema).write.mode("errorifexists").parquet(target.path(table.name))
     names = list(schemas.ALL_TABLES)
     counts = table_counts(spark, target, names)
     widths = spark.createDataFrame([(n, len(schemas.ALL_TABLES[n].columns)) for n in names], "table_name string, columns int")
@@ -67,18 +70,30 @@ def append_visits(existing: DataFrame, source: DataFrame, table_path: str, batch
     (0 if none) and ``n`` the number of source rows. Returns the appended rows.
     """
     spark = source.sparkSession
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    seed = conform(existing, schemas.WEB_ACTIVITY).withColumn(BATCH_COLUMN, F.lit(base_batch))
-    seed.write.mode("overwrite").options(**writer_opts).partitionBy(BATCH_COLUMN).parquet(table_path)
-
-    current = spark.read.parquet(table_path)
-    max_id = current.where(F.col(BATCH_COLUMN) != F.lit(batch)).agg(F.max("activity_id")).first()[0] or 0
-    new_rows = with_dense_ids(visit_rows(select_source_columns(source)), "activity_id", start=max_id + 1)
-    appended = conform(new_rows, schemas.WEB_ACTIVITY).withColumn(BATCH_COLUMN, F.lit(batch))
-    appended.write.mode("overwrite").options(**writer_opts).partitionBy(BATCH_COLUMN).parquet(table_path)
+    _publish_batch(spark, conform(existing, schemas.WEB_ACTIVITY), table_path, base_batch)
+    final = _batch_path(table_path, batch)
+    if not runs.exists(spark, final):
+        current = spark.read.parquet(table_path)
+        max_id = current.where(F.col(BATCH_COLUMN) != F.lit(batch)).agg(F.max("activity_id")).first()[0] or 0
+        new_rows = with_dense_ids(visit_rows(select_source_columns(source)), "activity_id", start=max_id + 1)
+        _publish_batch(spark, conform(new_rows, schemas.WEB_ACTIVITY), table_path, batch)
     return spark.read.parquet(table_path).where(F.col(BATCH_COLUMN) == F.lit(batch)).drop(BATCH_COLUMN)
 
 
+def _batch_path(table_path: str, batch: str) -> str:
+    return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch}"
+
+
+def _publish_batch(spark: SparkSession, rows: DataFrame, table_path: str, batch: str) -> None:
+    """Write ``rows`` as partition ``batch`` of the table unless that partition already exists."""
+    final = _batch_path(table_path, batch)
+    if runs.exists(spark, final):
+        return
+    attempt = runs.attempt_folder(final)
+    rows.write.mode("errorifexists").parquet(attempt)
+    runs.publish_once(spark, attempt, final)
+
+
 # --- jobs ---------------------------------------------------------------------------------------
 
 def stage_source_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,29 +101,35 @@ def stage_source_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = target_layer(spark, sf_dir, "staging")
     src = read_table(spark, sf_dir, "auto_marketing")
     staging.require_source_columns(src)
-    return staging.snapshot(src, out.path(STAGING_TABLE))
+    staged = staging.snapshot(src, out.path(STAGING_TABLE))
+    finish_run(spark, out)
+    return staged
 
 
 def create_layer_tables_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the empty typed layer tables in the job's namespace folder for ``sf_dir``."""
-    return create_layer_tables(spark, target_layer(spark, sf_dir, "namespace"))
+    out = target_layer(spark, sf_dir, "namespace")
+    created = create_layer_tables(spark, out)
+    finish_run(spark, out)
+    return created
 
 
 def marketing_elt_full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the full refresh from the source in ``sf_dir``; return the row count of each table."""
     target = target_layer(spark, sf_dir, "elt")
     names = run_elt(read_table(spark, sf_dir, "auto_marketing"), target)
+    finish_run(spark, target)
     return table_counts(spark, target, names)
 
 
 def incremental_visit_append_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the source snapshot of ``sf_dir`` to a visits table seeded with its web_activity."""
-    out = target_layer(spark, sf_dir, "visits")
+    table = f"{job_root(spark, sf_dir, 'visits')}/web_activity.parquet"
     source_path = f"{sf_dir.rstrip('/')}/auto_marketing.parquet"
     return append_visits(
         read_table(spark, sf_dir, "web_activity"),
         read_table(spark, sf_dir, "auto_marketing"),
-        out.path("web_activity"),
+        table,
         snapshot_id(source_path),
     )
 

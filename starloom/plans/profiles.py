@@ -15,7 +15,7 @@ from starloom import schemas
 from starloom.functions import code_text, lenient_date, packed_date, parse_visit_time, round_decimal
 from starloom.functions import flag_true, round_half_away_int, trim_space
 from starloom.operators.audits import duplicate_keys, orphan_keys
-from starloom.plans.common import target_layer
+from starloom.plans.common import finish_run, target_layer
 from starloom.plans.normalise import LENIENT_DATE_SQL, PACKED_DATE_SQL, VISIT_TIME_SQL
 from starloom.sources import staging
 from starloom.sources.tables import read_source, read_table, select_source_columns
@@ -290,7 +290,9 @@ def visit_time_quarantine_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     clean, bad = split_visit_times(read_source(spark, sf_dir))
     layer = target_layer(spark, sf_dir, "quarantine")
     layer.write(clean, name="clean_rows")
-    return layer.write(bad, name="quarantined_rows")
+    out = layer.write(bad, name="quarantined_rows")
+    finish_run(spark, layer)
+    return out
 
 
 def source_preview_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import date_key, day_of_week, device_brand, month_start
-from starloom.plans.common import target_layer
+from starloom.plans.common import finish_run, target_layer
 from starloom.sources.tables import read_table
 
 TOP_K = 10
@@ -259,6 +259,7 @@ def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     }
     layer = target_layer(spark, sf_dir, "reports")
     written = {name: layer.write(df.coalesce(1), name=name) for name, df in reports.items()}
+    finish_run(spark, layer)
     return report_union(written)
 
 

@@ -22,7 +22,7 @@ from starloom import schemas
 from starloom.functions import date_key, day_of_week, to_double, yes_no
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.operators.skew import rank_within_groups, skew_join
-from starloom.plans.common import run_concurrently, table_counts, target_layer
+from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_table
 
 STAR_INPUTS = ["web_activity", "consumers", "demographics", "interests", "geo_location", "addresses", "properties"]
@@ -212,29 +212,33 @@ def write_star(spark: SparkSession, src: Layer, out: Layer) -> list[str]:
 def _star(spark: SparkSession, sf_dir: str) -> Layer:
     out = target_layer(spark, sf_dir, "star")
     write_star(spark, Layer(sf_dir), out)
+    finish_run(spark, out)
     return out
 
 
+def _one_table(spark: SparkSession, sf_dir: str, df: DataFrame, table) -> DataFrame:
+    out = target_layer(spark, sf_dir, table.name)
+    written = out.write(df, table)
+    finish_run(spark, out)
+    return written
+
+
 def build_dim_date_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = target_layer(spark, sf_dir, "dim_date")
-    return out.write(dim_date(read_table(spark, sf_dir, "web_activity")), schemas.DIM_DATE)
+    return _one_table(spark, sf_dir, dim_date(read_table(spark, sf_dir, "web_activity")), schemas.DIM_DATE)
 
 
 def build_dim_consumer_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = target_layer(spark, sf_dir, "dim_consumer")
     df = dim_consumer(*(read_table(spark, sf_dir, t) for t in ("consumers", "demographics", "interests")))
-    return out.write(df, schemas.DIM_CONSUMER)
+    return _one_table(spark, sf_dir, df, schemas.DIM_CONSUMER)
 
 
 def build_dim_geography_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = target_layer(spark, sf_dir, "dim_geography")
     df = dim_geography(*(read_table(spark, sf_dir, t) for t in ("geo_location", "web_activity", "addresses")))
-    return out.write(df, schemas.DIM_GEOGRAPHY)
+    return _one_table(spark, sf_dir, df, schemas.DIM_GEOGRAPHY)
 
 
 def build_dim_source_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = target_layer(spark, sf_dir, "dim_source")
-    return out.write(dim_source(read_table(spark, sf_dir, "web_activity")), schemas.DIM_SOURCE)
+    return _one_table(spark, sf_dir, dim_source(read_table(spark, sf_dir, "web_activity")), schemas.DIM_SOURCE)
 
 
 def build_fact_marketing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -246,6 +250,7 @@ def star_schema_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the whole star from the layer in ``sf_dir``; return the row count of each table."""
     out = target_layer(spark, sf_dir, "star")
     names = write_star(spark, Layer(sf_dir), out)
+    finish_run(spark, out)
     return table_counts(spark, out, names)
 
 

@@ -72,8 +72,11 @@ def length_violations(source: DataFrame) -> DataFrame:
 
 
 def snapshot(source: DataFrame, path: str) -> DataFrame:
-    """Copy every source row and column unchanged to ``path``, replacing any earlier copy."""
-    source.write.mode("overwrite").parquet(path)
+    """Copy every source row and column unchanged to a new table at ``path``.
+
+    Each run snapshots into its own run folder, so later steps of the run read only this copy.
+    """
+    source.write.mode("errorifexists").parquet(path)
     return source.sparkSession.read.parquet(path)
 
 

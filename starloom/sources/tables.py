@@ -1,8 +1,9 @@
 """Reading and writing the warehouse's Parquet tables.
 
 A *layer* is a folder holding one Parquet table per name (``<folder>/<name>.parquet``), the layout
-of both the input data and everything the jobs write. Writes replace a table as a whole; they never
-append to an earlier run's rows.
+of both the input data and everything the jobs write. A table is written once per folder; jobs
+write each run into a fresh folder (see :mod:`starloom.sources.runs`), so no write ever replaces or
+removes existing files.
 """
 
 from __future__ import annotations
@@ -95,10 +96,13 @@ class Layer:
         return read_table(spark, self.folder, name)
 
     def write(self, df: DataFrame, table: TableDef | None = None, name: str | None = None) -> DataFrame:
-        """Replace the table with ``df`` (conformed to ``table`` when given) and read it back."""
+        """Write ``df`` (conformed to ``table`` when given) as a new table and read it back.
+
+        Fails if the table already exists in this folder.
+        """
         target = name or (table.name if table else None)
         if target is None:
             raise ValueError("a table definition or a name is needed")
         out = conform(df, table) if table is not None else df
-        out.write.mode("overwrite").parquet(self.path(target))
+        out.write.mode("errorifexists").parquet(self.path(target))
         return df.sparkSession.read.parquet(self.path(target))

@@ -2,8 +2,8 @@
 
 Every query keeps its progress (source offsets and operator state) in a checkpoint folder, so a
 stopped job restarted on the same folders continues where it left off. Sinks are exactly-once:
-either Spark's file sink, or ``foreachBatch`` writers that (over)write one folder per micro-batch
-id, so a micro-batch replayed after a failure replaces its own output instead of adding to it.
+either Spark's file sink, or ``foreachBatch`` writers that publish one folder per micro-batch id
+only if it is not there yet, so a micro-batch replayed after a failure is written once.
 
 Aggregations run as stateful streaming aggregations (partial aggregation before the state
 shuffle); deduplication keeps a 32-byte digest of each row as state rather than the row itself.
@@ -27,9 +27,10 @@ from starloom.functions import (
     wall_clock_instant,
 )
 from starloom.operators.keys import with_dense_ids
-from starloom.plans.common import target_layer
+from starloom.plans.common import job_root
 from starloom.plans.normalise import visit_rows
 from starloom.schemas import SOURCE_COLUMN_NAMES, SOURCE_SCHEMA, WEB_ACTIVITY
+from starloom.sources import runs
 from starloom.sources.tables import conform, read_table, table_path
 
 # Ids of one micro-batch start at batch_id * BATCH_ID_SPAN + 1, so batches never collide.
@@ -47,8 +48,8 @@ class StreamPaths:
 
 
 def paths_for(spark: SparkSession, sf_dir: str, name: str) -> StreamPaths:
-    layer = target_layer(spark, sf_dir, f"stream-{name}")
-    return StreamPaths(sink=layer.path("sink"), checkpoint=layer.path("checkpoint"))
+    root = job_root(spark, sf_dir, f"stream-{name}")
+    return StreamPaths(sink=f"{root}/sink", checkpoint=f"{root}/checkpoint")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -82,8 +83,15 @@ def _batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def _overwrite_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+def _publish_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a micro-batch's output once: to a fresh attempt folder, then published under its id."""
+    spark = df.sparkSession
+    final = _batch_folder(sink, batch_id)
+    if runs.exists(spark, final):
+        return
+    attempt = runs.attempt_folder(final)
+    df.write.mode("errorifexists").parquet(attempt)
+    runs.publish_once(spark, attempt, final)
 
 
 # --- visit ingest -------------------------------------------------------------------------------
@@ -93,7 +101,7 @@ def start_visit_ingest(source: DataFrame, paths: StreamPaths, available_now: boo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         visits = with_dense_ids(visit_rows(batch), "activity_id", start=batch_id * BATCH_ID_SPAN + 1)
-        _overwrite_batch(conform(visits, WEB_ACTIVITY), paths.sink, batch_id)
+        _publish_batch(conform(visits, WEB_ACTIVITY), paths.sink, batch_id)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)
@@ -110,7 +118,7 @@ def start_complete_table(result: DataFrame, paths: StreamPaths, available_now: b
     folder; readers take the folder of the latest micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.coalesce(1), paths.sink, batch_id)
+        _publish_batch(batch.coalesce(1), paths.sink, batch_id)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)
@@ -217,7 +225,7 @@ def start_profile_upsert(source: DataFrame, paths: StreamPaths, available_now: b
     """Write each micro-batch's updated profiles to its own folder (update mode)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, paths.sink, batch_id)
+        _publish_batch(batch, paths.sink, batch_id)
 
     writer = profile_updates(source).writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", paths.checkpoint

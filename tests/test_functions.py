@@ -95,7 +95,7 @@ def test_length_check_fails(spark):
 _PATTERN = re.compile(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})")
 
 
-def reference_visit_time(text):
+def plain_visit_time(text):
     """Plain-Python reading of the visit-time rule."""
     if text is None:
         return None
@@ -119,11 +119,11 @@ _pieces = st.one_of(
 @given(st.lists(st.tuples(_pieces, _pieces, st.sampled_from(["2024", "2025", "999", "20245"]),
                           st.integers(0, 25).map(str), st.sampled_from(["00", "07", "59", "60", "5", "004"]),
                           st.sampled_from(["", " ", ":09", "x"])), min_size=200, max_size=200))
-def test_visit_time_matches_reference(spark, parts):
+def test_visit_time_matches_plain_python(spark, parts):
     texts = [f"{m}/{d}/{y} {h}:{mi}{tail}" if tail != " " else f" {m}/{d}/{y} {h}:{mi} " for m, d, y, h, mi, tail in parts]
     df = spark.createDataFrame([(t,) for t in texts], "c string")
     got = [r["r"] for r in df.select(S.parse_visit_time(F.col("c")).alias("r")).collect()]
-    assert got == [reference_visit_time(t) for t in texts]
+    assert got == [plain_visit_time(t) for t in texts]
 
 
 def test_minutes_between_ignores_session_zone(spark, zone):

@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from starloom.plans import journeys, pipeline, profiles, reports, star
-from starloom.sources.tables import Layer, read_table
+from starloom.plans.common import latest_layer
+from starloom.sources.tables import read_table
 from tests.conftest import rows_of
 
 JOBS = [star.dense_surrogate_keys_job, star.build_dim_geography_job, journeys.consumer_visit_rank_job,
@@ -30,11 +31,13 @@ def test_partition_count_does_not_change_results(spark, sf, job, partitions):
 
 
 def test_repeated_refresh_gives_identical_dimensions(spark, small):
-    layer = pipeline.target_layer(spark, small, "elt")
     pipeline.marketing_elt_full_refresh_job(spark, small)
-    first = {n: rows_of(Layer(layer.folder).read(spark, n)) for n in ("dim_consumer", "dim_geography", "dim_source", "addresses")}
+    first_run = latest_layer(spark, small, "elt")
+    first = {n: rows_of(first_run.read(spark, n)) for n in ("dim_consumer", "dim_geography", "dim_source", "addresses")}
     pipeline.marketing_elt_full_refresh_job(spark, small)
-    second = {n: rows_of(Layer(layer.folder).read(spark, n)) for n in first}
+    second_run = latest_layer(spark, small, "elt")
+    assert second_run.folder != first_run.folder  # the rerun became the current output
+    second = {n: rows_of(second_run.read(spark, n)) for n in first}
     assert first == second
 
 
