@@ -94,7 +94,8 @@ def hot_keys(
     sample: float | None = None,
     small: DataFrame | None = None,
 ) -> DataFrame:
-    """The heaviest non-NULL join keys, at most ``limit`` of them.
+    """The heaviest non-NULL join keys, at most ``limit`` of them, with ``_split_big``: whether the
+    large side holds more of the key's rows than ``small`` (and so is the side to split).
 
     A key's weight is the number of output rows it produces: its estimated row count on the large
     side times its row count on ``small`` (one when ``small`` is not given or has no row for it).
@@ -121,8 +122,9 @@ def hot_keys(
         weight = F.col("_big_rows") * F.coalesce(F.col("_small_rows"), F.lit(1))
     else:
         weight = F.col("_big_rows")
+    split_big = F.col("_big_rows") >= F.coalesce(F.col("_small_rows"), F.lit(1)) if small is not None else F.lit(True)
     hot = counts.withColumn("_weight", weight).where(F.col("_weight") >= F.lit(min_rows * slack))
-    return hot.orderBy(F.col("_weight").desc()).limit(limit).select(*on)
+    return hot.orderBy(F.col("_weight").desc()).limit(limit).select(*on, split_big.alias("_split_big"))
 
 
 def skew_join(
@@ -137,21 +139,35 @@ def skew_join(
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on the columns ``on`` (NULL never matches), salting hot keys.
 
-    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). ``salt_by`` names columns that
-    tell rows of one key apart (a row id is ideal); the salt is a hash of them, so it is the same
-    if a task is retried. The output has ``on`` once, then the other columns of both sides.
+    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). For each hot key the side
+    with more of its rows is split over ``salts`` sub-keys and the other side's rows of that key
+    are copied to every sub-key, so the key's output is produced by many tasks. ``salt_by`` names
+    columns that tell big-side rows of one key apart (a row id is ideal); the salt is a hash, so it
+    is the same if a task is retried. The output has ``on`` once, then the other columns of both
+    sides.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     salts = SALTS if salts is None else salts
     hot = F.broadcast(hot_keys(big, on, min_rows, limit, small=small).withColumn("_hot", F.lit(True)))
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    zero = F.array(F.lit(0))
+
+    def one(cols: list[str]) -> Column:
+        return F.array(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))
+
     big_t = big.join(hot, list(on), "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("_hot")
+        F.explode(
+            F.when(F.col("_hot").isNull(), zero).when(F.col("_split_big"), one(salt_cols)).otherwise(every)
+        ),
+    ).drop("_hot", "_split_big")
+    small_cols = [c for c in small.columns if c not in on] or list(on)
     small_t = small.join(hot, list(on), "left").withColumn(
         "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+        F.explode(
+            F.when(F.col("_hot").isNull(), zero).when(F.col("_split_big"), every).otherwise(one(small_cols))
+        ),
+    ).drop("_hot", "_split_big")
     return big_t.join(small_t, [*on, "_salt"], how).drop("_salt")

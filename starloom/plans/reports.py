@@ -258,7 +258,7 @@ def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         "top_cities": top_cities(addresses),
     }
     layer = target_layer(spark, sf_dir, "reports")
-    written = {name: layer.write(df.coalesce(1), name=name) for name, df in reports.items()}
+    written = {name: layer.write(df, name=name) for name, df in reports.items()}
     finish_run(spark, layer)
     return report_union(written)
 

@@ -1,0 +1,51 @@
+"""Salted joins against plain joins, for keys hot on either side, NULL keys and left joins."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.operators import skew
+from tests.conftest import rows_of
+
+
+@pytest.fixture
+def sides(spark):
+    # made-up rows: key "a" has few large-side rows and many lookup rows, key "b" the opposite,
+    # plus NULL keys and a key with no lookup row
+    big = spark.createDataFrame([("a", i) for i in range(3)] + [("b", i) for i in range(300)] + [(None, 1), ("c", 9)],
+                                "k string, id int")
+    small = spark.createDataFrame([("a", j) for j in range(400)] + [("b", 7), ("b", 7)] + [(None, 3)], "k string, v int")
+    return big, small
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, sides, how, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    big, small = sides
+    got = skew.skew_join(big, small, ["k"], how, salt_by=["id"], min_rows=2, salts=5)
+    assert rows_of(got.select("k", "id", "v")) == rows_of(big.join(small, "k", how).select("k", "id", "v"))
+
+
+def test_hot_keys_choose_the_side_to_split(spark, sides, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    big, small = sides
+    hot = {r["k"]: r["_split_big"] for r in skew.hot_keys(big, ["k"], min_rows=500, small=small).collect()}
+    assert hot == {"a": False, "b": True}
+
+
+def test_salted_join_spreads_a_hot_key(spark, sides, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        big, small = sides
+        got = skew.skew_join(big, small, ["k"], "inner", salt_by=["id"], min_rows=2, salts=5)
+        for key in ("a", "b"):
+            parts = got.where(F.col("k") == key).select(F.spark_partition_id().alias("p")).distinct().count()
+            assert parts > 1, key
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
