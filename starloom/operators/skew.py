@@ -31,6 +31,10 @@ BUCKET = "_bucket"
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 SALTS = 64
+# A lookup side whose size estimate is within spark.sql.autoBroadcastJoinThreshold is broadcast:
+# a broadcast hash join shuffles nothing, so no key can be hot. The optimizer's estimate bounds the
+# size from above (scans count their files, filters and aggregates never shrink it, joins multiply).
+BROADCAST_SMALL_LOOKUPS = True
 # Number of range buckets for ordered scans; None follows spark.sql.shuffle.partitions (and AQE).
 BUCKETS: int | None = None
 # Share of the large side that is sampled to find hot keys. A key with HOT_KEY_ROWS rows shows up
@@ -52,6 +56,14 @@ def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the optimizer's size estimate of ``df`` is within the session's broadcast threshold."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit <= 0:
+        return False
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def _group_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add non-NULL stand-ins for the group keys: a value column and a NULL flag per key.
 
@@ -139,7 +151,9 @@ def skew_join(
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on the columns ``on`` (NULL never matches), salting hot keys.
 
-    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). For each hot key the side
+    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). A lookup small enough to
+    broadcast (by the optimizer's upper-bound estimate) is simply broadcast. Otherwise, for each hot
+    key the side
     with more of its rows is split over ``salts`` sub-keys and the other side's rows of that key
     are copied to every sub-key, so the key's output is produced by many tasks. ``salt_by`` names
     columns that tell big-side rows of one key apart (a row id is ideal); the salt is a hash, so it
@@ -148,6 +162,8 @@ def skew_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
+    if BROADCAST_SMALL_LOOKUPS and fits_broadcast(small):
+        return big.join(F.broadcast(small), list(on), how)
     salts = SALTS if salts is None else salts
     hot = F.broadcast(hot_keys(big, on, min_rows, limit, small=small).withColumn("_hot", F.lit(True)))
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]

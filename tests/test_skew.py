@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import skew
+from starloom.sources.tables import read_table
 from tests.conftest import rows_of
 
 
@@ -22,6 +23,7 @@ def sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join(spark, sides, how, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "BROADCAST_SMALL_LOOKUPS", False)
     big, small = sides
     got = skew.skew_join(big, small, ["k"], how, salt_by=["id"], min_rows=2, salts=5)
     assert rows_of(got.select("k", "id", "v")) == rows_of(big.join(small, "k", how).select("k", "id", "v"))
@@ -29,6 +31,7 @@ def test_salted_join_equals_plain_join(spark, sides, how, monkeypatch):
 
 def test_hot_keys_choose_the_side_to_split(spark, sides, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "BROADCAST_SMALL_LOOKUPS", False)
     big, small = sides
     hot = {r["k"]: r["_split_big"] for r in skew.hot_keys(big, ["k"], min_rows=500, small=small).collect()}
     assert hot == {"a": False, "b": True}
@@ -36,6 +39,7 @@ def test_hot_keys_choose_the_side_to_split(spark, sides, monkeypatch):
 
 def test_salted_join_spreads_a_hot_key(spark, sides, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "BROADCAST_SMALL_LOOKUPS", False)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     old = {k: spark.conf.get(k) for k in settings}
     try:
@@ -49,3 +53,17 @@ def test_salted_join_spreads_a_hot_key(spark, sides, monkeypatch):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_small_lookup_is_broadcast(spark, sf):
+    visits = read_table(spark, sf, "web_activity").select("activity_id", "device_id")
+    devices = read_table(spark, sf, "devices")
+    joined = skew.skew_join(visits, devices, ["device_id"], "inner", salt_by=["activity_id"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+    assert rows_of(joined) == rows_of(visits.join(devices, "device_id").select(*joined.columns))
+
+
+def test_unknown_size_lookup_is_not_broadcast(spark, sides):
+    big, small = sides  # frames built from Python rows have no size estimate
+    assert not skew.fits_broadcast(small)

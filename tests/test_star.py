@@ -69,6 +69,7 @@ def test_fact_with_salting_forced(spark, sf, duck, monkeypatch):
     """Every key with two or more rows is treated as hot: the salted path must give the same rows."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "BROADCAST_SMALL_LOOKUPS", False)
     monkeypatch.setattr(skew, "SALTS", 5)
     fact = S.build_fact_marketing_job(spark, sf)
     _check_fact(fact, duck)
