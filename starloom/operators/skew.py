@@ -37,6 +37,9 @@ SALTS = 64
 BROADCAST_SMALL_LOOKUPS = True
 # Number of range buckets for ordered scans; None follows spark.sql.shuffle.partitions (and AQE).
 BUCKETS: int | None = None
+# Inputs whose size estimate is at most this many bytes are scanned as one bucket per group: even
+# a group holding every row then fits one task, so range bucketing would only add work.
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
 # Share of the large side that is sampled to find hot keys. A key with HOT_KEY_ROWS rows shows up
 # about HOT_KEY_ROWS * HOT_KEY_SAMPLE times in the sample, far above noise; the sample only decides
 # which keys are salted, so it never changes the join result.
@@ -47,21 +50,29 @@ def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     """Add ``_bucket``: an order-preserving bucket number within each group, frozen by a checkpoint.
 
     Rows of one group with smaller order values never land in a larger bucket, and a hot group is
-    split over several buckets.
+    split over several buckets. An input whose size estimate is within ``SINGLE_TASK_BYTES`` gets
+    one bucket per group, as any group of it fits one task.
     """
-    work_dir(df.sparkSession)
     buckets = BUCKETS if buckets is None else buckets
+    if buckets is None and _estimated_bytes(df) <= SINGLE_TASK_BYTES:
+        return df.withColumn(BUCKET, F.lit(0))
+    work_dir(df.sparkSession)
     spec = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(buckets, *spec) if buckets else df.repartitionByRange(*spec)
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, an upper bound for scans, filters and aggregates."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer's size estimate of ``df`` is within the session's broadcast threshold."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(df) <= limit
 
 
 def _group_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
