@@ -27,6 +27,7 @@ from starloom.functions.dates import (
     wall_clock_instant,
     wall_clock_seconds,
 )
+from starloom.functions.digests import row_digest
 from starloom.functions.labels import device_brand, recode
 
 __all__ = [
@@ -46,6 +47,7 @@ __all__ = [
     "recode",
     "round_decimal",
     "round_half_away_int",
+    "row_digest",
     "to_double",
     "trim_space",
     "wall_clock_instant",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import code_text, lenient_date, packed_date, parse_visit_time, round_decimal
-from starloom.functions import flag_true, round_half_away_int, trim_space
+from starloom.functions import flag_true, round_half_away_int, row_digest, trim_space
 from starloom.operators.audits import duplicate_keys, orphan_keys
 from starloom.plans.common import finish_run, target_layer
 from starloom.plans.normalise import LENIENT_DATE_SQL, PACKED_DATE_SQL, VISIT_TIME_SQL
@@ -162,12 +162,16 @@ SNAPSHOT_KEY_COLUMNS = ["AGRID20", "DEVICEID", "DATETIME", "DOMAIN", "PAGE"]
 def source_duplicate_rows(source: DataFrame) -> DataFrame:
     """Full source rows delivered more than once, with their copy count.
 
-    Grouping on all 44 columns aggregates partially inside each task, so a group of copies is
-    collapsed before the shuffle however large it is.
+    Rows are grouped by a 32-byte digest of all 44 columns, carrying only the five reported
+    columns, so the shuffle moves digests instead of whole rows; partial aggregation collapses a
+    group of copies inside each task however large it is.
     """
     src = select_source_columns(source)
-    counted = src.groupBy(*src.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return counted.select(*SNAPSHOT_KEY_COLUMNS, "copies")
+    keyed = src.select(row_digest(src).alias("_row"), *SNAPSHOT_KEY_COLUMNS)
+    counted = keyed.groupBy("_row").agg(
+        *[F.any_value(c).alias(c) for c in SNAPSHOT_KEY_COLUMNS], F.count(F.lit(1)).alias("copies")
+    )
+    return counted.where(F.col("copies") > 1).select(*SNAPSHOT_KEY_COLUMNS, "copies")
 
 
 DATE_CHECKS = [

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import (
     device_brand,
+    row_digest,
     instant_wall_clock,
     month_start,
     parse_visit_time,
@@ -148,18 +149,6 @@ def device_brand_counts(visits: DataFrame, devices: DataFrame) -> DataFrame:
 
 # --- dedup --------------------------------------------------------------------------------------
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of the whole row; NULLs, empty text and negative zero are told apart exactly as the
-    row equality of a grouping would (negative zero equals zero)."""
-    parts = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        parts.append(c.alias(f.name))
-    return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
-
-
 def start_source_dedup(source: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Pass every distinct source row on once, however far apart its repeats arrive."""
     keyed = source.withColumn("_row_digest", row_digest(source.select(SOURCE_COLUMN_NAMES)))
