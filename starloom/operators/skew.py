@@ -8,10 +8,12 @@ A single consumer, place or domain may hold a large share of all visits. Two sit
   then freezes the bucket numbers with a reliable checkpoint. Work then runs per (group, bucket),
   and a small per-(group, bucket) summary carries totals across bucket borders; a hot group
   appears in that summary at most once per bucket.
-* **Joins on a hot key.** :func:`skew_join` finds the heaviest keys of the large side (bounded in
-  number, so the list is safe to broadcast), spreads their rows over ``salts`` sub-keys and
-  replicates only the matching small-side rows, so no task receives a whole hot key. Every other key
-  joins through the ordinary shuffle, so the result is exact.
+* **Joins on a hot key.** :func:`skew_join` broadcasts a lookup whose size is bounded by the
+  optimizer's estimate. Otherwise it finds the keys that produce the most joined rows (bounded in
+  number, so the list is safe to broadcast); for each, the side with more of the key's rows is
+  spread over ``salts`` sub-keys and the other side's rows of that key are copied to each sub-key,
+  so no task receives a whole hot key. Every other key joins through the ordinary shuffle, so the
+  result is exact.
 """
 
 from __future__ import annotations
@@ -121,9 +123,10 @@ def hot_keys(
     large side holds more of the key's rows than ``small`` (and so is the side to split).
 
     A key's weight is the number of output rows it produces: its estimated row count on the large
-    side times its row count on ``small`` (one when ``small`` is not given or has no row for it).
-    Keys weighing about ``min_rows`` or more are hot. The large side is counted in a ``sample`` of
-    its rows (all rows when ``sample`` is 1); both counts use partial aggregation, so a hot key is
+    side times its row count on ``small`` (a side without rows for the key counts as one). Keys
+    weighing about ``min_rows`` or more are hot. The large side is counted in a ``sample`` of its
+    rows (all rows when ``sample`` is 1) and ``small`` in full, so a key with few large-side rows but
+    very many lookup rows is still found; both counts use partial aggregation, so a hot key is
     reduced inside each task before any shuffle.
     """
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
@@ -141,11 +144,14 @@ def hot_keys(
     counts = probe.groupBy(*on).agg((F.count(F.lit(1)) / F.lit(min(fraction, 1.0))).alias("_big_rows"))
     if small is not None:
         small_counts = small.where(not_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_small_rows"))
-        counts = counts.join(small_counts, list(on), "left")
-        weight = F.col("_big_rows") * F.coalesce(F.col("_small_rows"), F.lit(1))
+        counts = counts.join(small_counts, list(on), "full_outer")
+        big_rows = F.coalesce(F.col("_big_rows"), F.lit(1.0))
+        small_rows = F.coalesce(F.col("_small_rows"), F.lit(1))
+        weight = big_rows * small_rows
+        split_big = big_rows >= small_rows
     else:
         weight = F.col("_big_rows")
-    split_big = F.col("_big_rows") >= F.coalesce(F.col("_small_rows"), F.lit(1)) if small is not None else F.lit(True)
+        split_big = F.lit(True)
     hot = counts.withColumn("_weight", weight).where(F.col("_weight") >= F.lit(min_rows * slack))
     return hot.orderBy(F.col("_weight").desc()).limit(limit).select(*on, split_big.alias("_split_big"))
 
@@ -164,12 +170,11 @@ def skew_join(
 
     ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). A lookup small enough to
     broadcast (by the optimizer's upper-bound estimate) is simply broadcast. Otherwise, for each hot
-    key the side
-    with more of its rows is split over ``salts`` sub-keys and the other side's rows of that key
-    are copied to every sub-key, so the key's output is produced by many tasks. ``salt_by`` names
-    columns that tell big-side rows of one key apart (a row id is ideal); the salt is a hash, so it
-    is the same if a task is retried. The output has ``on`` once, then the other columns of both
-    sides.
+    key the side with more of its rows is split over ``salts`` sub-keys and the other side's rows
+    of that key are copied to every sub-key, so the key's output is produced by many tasks.
+    ``salt_by`` names columns that tell big-side rows of one key apart (a row id is ideal); salts
+    are hashes, so they are the same if a task is retried. The output has ``on`` once, then the
+    other columns of both sides.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")

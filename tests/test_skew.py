@@ -55,6 +55,14 @@ def test_salted_join_spreads_a_hot_key(spark, sides, monkeypatch):
             spark.conf.set(k, v)
 
 
+def test_key_with_few_large_side_rows_is_found(spark, monkeypatch):
+    # made-up rows: key "x" has 2 large-side rows (easily missed by a sample) and 5,000 lookup rows
+    big = spark.createDataFrame([("x", 1), ("x", 2)] + [(f"k{i}", i) for i in range(500)], "k string, id int")
+    small = spark.createDataFrame([("x", j) for j in range(5000)], "k string, v int")
+    hot = {r["k"]: r["_split_big"] for r in skew.hot_keys(big, ["k"], min_rows=1000, sample=0.01, small=small).collect()}
+    assert hot.get("x") is False
+
+
 def test_small_lookup_is_broadcast(spark, sf):
     visits = read_table(spark, sf, "web_activity").select("activity_id", "device_id")
     devices = read_table(spark, sf, "devices")
