@@ -41,12 +41,24 @@ def parse_visit_time(c: Column) -> Column:
 
 
 def lenient_date(c: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Free-text date to DATE trying each format in turn; NULL when none matches.
+    """Free-text date to DATE in the first of ``formats`` that reads it; NULL when none does.
 
     Month abbreviations match in any case. Impossible dates (``2019-02-30``), placeholders
     (``n/a``, ``0000-00-00``), blanks and bare years give NULL.
+
+    For the default formats the text's shape picks the one format that could read it (a ``-`` in
+    fifth place for ``yyyy-M-d``, a ``/`` for ``M/d/yyyy``, another ``-`` for ``d-MMM-yyyy``), so
+    each value is parsed once: a failed parse raises and catches an exception inside the JVM,
+    which made trying every format several times slower.
     """
     s = trim_space(c)
+    if tuple(formats) == DATE_FORMATS:
+        iso, us, named = DATE_FORMATS
+        return (
+            F.when(F.substring(s, 5, 1) == "-", F.try_to_date(s, iso))
+            .when(F.instr(s, "/") > 0, F.try_to_date(s, us))
+            .when(F.instr(s, "-") > 0, F.try_to_date(s, named))
+        )
     return F.coalesce(*[F.try_to_date(s, f) for f in formats])
 
 
