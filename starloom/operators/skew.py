@@ -41,7 +41,7 @@ BROADCAST_SMALL_LOOKUPS = True
 BUCKETS: int | None = None
 # Inputs whose size estimate is at most this many bytes are scanned as one bucket per group: even
 # a group holding every row then fits one task, so range bucketing would only add work.
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
+SINGLE_TASK_BYTES = 32 * 1024 * 1024
 # Share of the large side that is sampled to find hot keys. A key with HOT_KEY_ROWS rows shows up
 # about HOT_KEY_ROWS * HOT_KEY_SAMPLE times in the sample, far above noise; the sample only decides
 # which keys are salted, so it never changes the join result.

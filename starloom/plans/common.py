@@ -55,7 +55,7 @@ def table_counts(spark: SparkSession, layer: Layer, names: list[str]) -> DataFra
     return out
 
 
-def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 8) -> dict[str, DataFrame]:
     """Run independent Spark jobs (for example table writes) from several threads at once.
 
     Each job still runs distributed; submitting them together lets the scheduler overlap their
