@@ -52,14 +52,22 @@ def main(argv: list[str] | None = None) -> int:
         spark = local_session(cores=args.master.removeprefix("local[").removesuffix("]"))
     else:
         spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.input)
-    if args.output:
-        result.write.mode("errorifexists").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
-    spark.stop()
+    try:
+        run_job(spark, args.job, args.input, args.output, args.show)
+    finally:
+        spark.stop()
     return 0
 
 
+def run_job(spark: SparkSession, job: str, folder: str, output: str | None = None, show: int = 20) -> DataFrame:
+    """Run one job; write its result as a new Parquet table at ``output`` or print ``show`` rows."""
+    result = available_jobs()[job](spark, folder)
+    if output:
+        result.write.mode("errorifexists").parquet(output)
+    else:
+        result.show(show, truncate=False)
+    return result
+
+
 if __name__ == "__main__":
     raise SystemExit(main())
