@@ -159,6 +159,23 @@ def monthly_visits_by_category(web_activity: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("visits"))
 
 
+def visits_by_category_and_state(web_activity: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Pairs of (visit, home-address version) of one consumer, counted per (category, home state).
+
+    Shows which page categories draw visitors from which states. Like the income cross-tab, each
+    side is first counted per (consumer, value) and the join multiplies the counts, so a busy
+    consumer is one row per category and state rather than one per visit. NULL category and NULL
+    state are groups of their own; visits of consumers without an address are not counted.
+    """
+    v = web_activity.where(F.col("agrid20").isNotNull()).groupBy(
+        "agrid20", F.col("page_level_cat1").alias("category")
+    ).agg(F.count(F.lit(1)).alias("_v"))
+    a = addresses.where(F.col("agrid20").isNotNull()).groupBy("agrid20", "state").agg(F.count(F.lit(1)).alias("_a"))
+    return v.join(a, "agrid20").groupBy("category", "state").agg(
+        F.sum(F.col("_v") * F.col("_a")).cast("long").alias("pairs")
+    )
+
+
 def report_union(reports: dict[str, DataFrame]) -> DataFrame:
     """The five chart reports recast to (report, label_1, label_2, value)."""
     shaped = {
@@ -247,6 +264,10 @@ def monthly_visits_by_category_job(spark: SparkSession, sf_dir: str) -> DataFram
     return monthly_visits_by_category(_wa(spark, sf_dir))
 
 
+def visits_by_category_and_state_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return visits_by_category_and_state(_wa(spark, sf_dir), read_table(spark, sf_dir, "addresses"))
+
+
 def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the five chart reports, write each as its own output, and return them as one table."""
     wa, addresses = _wa(spark, sf_dir), read_table(spark, sf_dir, "addresses")
@@ -355,3 +376,8 @@ SELECT CAST(date_trunc('month', activity_timestamp) AS TIMESTAMP) AS activity_mo
        count(*) AS visits
 FROM web_activity GROUP BY 1, 2
 """
+
+VISITS_BY_CATEGORY_AND_STATE_SQL = """
+SELECT w.page_level_cat1 AS category, a.state, count(*) AS pairs
+FROM web_activity w JOIN addresses a ON a.agrid20 = w.agrid20 GROUP BY 1, 2
+"""
