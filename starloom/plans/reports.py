@@ -176,6 +176,41 @@ def visits_by_category_and_state(web_activity: DataFrame, addresses: DataFrame)
     )
 
 
+# Purchase-price bands: (label, lower bound inclusive); a price falls in the last band it reaches.
+PRICE_BANDS = [
+    ("under 100k", 0),
+    ("100k-250k", 100_000),
+    ("250k-500k", 250_000),
+    ("500k-1m", 500_000),
+    ("1m and over", 1_000_000),
+]
+NO_PRICE_BAND = "unknown"
+
+
+def price_band(price):
+    """Band label of a purchase price; NULL (no property price) is 'unknown'."""
+    out = F.when(price.isNull(), F.lit(NO_PRICE_BAND))
+    for label, lower in reversed(PRICE_BANDS):
+        out = out.when(price >= F.lit(lower), F.lit(label))
+    return out.otherwise(F.lit(PRICE_BANDS[0][0]))
+
+
+def consumer_value_bands(properties: DataFrame, web_activity: DataFrame) -> DataFrame:
+    """Consumers with visits bucketed by their highest property purchase price, with visit counts.
+
+    A targeting view: how many visiting consumers and how many of their visits fall in each price
+    band. Each consumer id with at least one visit counts once, in the band of the largest price
+    among its property versions ('unknown' when it has none). Visits are counted per consumer first,
+    so the join sees one row per consumer.
+    """
+    visits = web_activity.where(F.col("agrid20").isNotNull()).groupBy("agrid20").agg(F.count(F.lit(1)).alias("_v"))
+    prices = properties.where(F.col("agrid20").isNotNull()).groupBy("agrid20").agg(F.max("purchase_price").alias("_p"))
+    joined = visits.join(prices, "agrid20", "left")
+    return joined.groupBy(price_band(F.col("_p")).alias("price_band")).agg(
+        F.count(F.lit(1)).alias("consumers"), F.sum("_v").cast("long").alias("visits")
+    )
+
+
 def report_union(reports: dict[str, DataFrame]) -> DataFrame:
     """The five chart reports recast to (report, label_1, label_2, value)."""
     shaped = {
@@ -268,6 +303,10 @@ def visits_by_category_and_state_job(spark: SparkSession, sf_dir: str) -> DataFr
     return visits_by_category_and_state(_wa(spark, sf_dir), read_table(spark, sf_dir, "addresses"))
 
 
+def consumer_value_bands_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return consumer_value_bands(read_table(spark, sf_dir, "properties"), _wa(spark, sf_dir))
+
+
 def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the five chart reports, write each as its own output, and return them as one table."""
     wa, addresses = _wa(spark, sf_dir), read_table(spark, sf_dir, "addresses")
@@ -381,3 +420,13 @@ VISITS_BY_CATEGORY_AND_STATE_SQL = """
 SELECT w.page_level_cat1 AS category, a.state, count(*) AS pairs
 FROM web_activity w JOIN addresses a ON a.agrid20 = w.agrid20 GROUP BY 1, 2
 """
+
+CONSUMER_VALUE_BANDS_SQL = """
+WITH v AS (SELECT agrid20, count(*) AS n FROM web_activity WHERE agrid20 IS NOT NULL GROUP BY 1),
+p AS (SELECT agrid20, max(purchase_price) AS price FROM properties WHERE agrid20 IS NOT NULL GROUP BY 1)
+SELECT CASE WHEN p.price IS NULL THEN 'unknown' WHEN p.price >= 1000000 THEN '1m and over'
+            WHEN p.price >= 500000 THEN '500k-1m' WHEN p.price >= 250000 THEN '250k-500k'
+            WHEN p.price >= 100000 THEN '100k-250k' ELSE 'under 100k' END AS price_band,
+       count(*) AS consumers, CAST(sum(v.n) AS BIGINT) AS visits
+FROM v LEFT JOIN p ON p.agrid20 = v.agrid20 GROUP BY 1
+"""

@@ -27,6 +27,7 @@ CASES = [
     (R.report_refresh_job, R.REPORT_REFRESH_SQL),
     (R.monthly_visits_by_category_job, R.MONTHLY_VISITS_BY_CATEGORY_SQL),
     (R.visits_by_category_and_state_job, R.VISITS_BY_CATEGORY_AND_STATE_SQL),
+    (R.consumer_value_bands_job, R.CONSUMER_VALUE_BANDS_SQL),
     (P.shared_devices_job, P.SHARED_DEVICES_SQL),
     (P.audit_primary_keys_job, P.AUDIT_PRIMARY_KEYS_SQL),
     (P.audit_foreign_keys_job, P.AUDIT_FOREIGN_KEYS_SQL),
