@@ -51,3 +51,16 @@ def test_no_python_evaluation_in_plans(spark, sf):
     for df in frames:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_library_never_overwrites_or_deletes_outputs():
+    """Outputs are replaced by new run folders, never by overwriting or deleting files."""
+    import pathlib
+
+    import starloom
+
+    root = pathlib.Path(starloom.__file__).parent
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        assert 'mode("overwrite")' not in text and "partitionOverwriteMode" not in text, path
+        assert "localCheckpoint" not in text, path
