@@ -3,6 +3,7 @@ restart from saved progress with more files arriving in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -111,3 +112,17 @@ def test_stream_jobs_over_a_folder(spark, small):
     monthly = S.stream_monthly_visits_job(spark, small)
     assert monthly.agg(F.sum("visits")).first()[0] == spark.read.parquet(os.path.join(small, "auto_marketing.parquet")).count()
     assert rows_of(S.stream_source_dedup_job(spark, small).select("AGRID20").distinct())
+
+
+def test_hourly_watermark_single_batch_is_exact(spark, small):
+    """With everything arriving at once nothing is late: every hour that closes before the
+    watermark (latest event time minus one day) is emitted with its exact count."""
+    got = {r["hour_start"]: r["visits"] for r in S.stream_hourly_visits_watermark_job(spark, small).collect()}
+    con = duck_for(small)
+    exact = dict(con.sql(f"""
+        SELECT date_trunc('hour', {N.VISIT_TIME_SQL.format(c='DATETIME')}) AS h, count(*) FROM auto_marketing
+        WHERE h IS NOT NULL GROUP BY 1""").fetchall())
+    newest = con.sql(f"SELECT max({N.VISIT_TIME_SQL.format(c='DATETIME')}) FROM auto_marketing").fetchall()[0][0]
+    closed = {h: n for h, n in exact.items() if h + dt.timedelta(hours=1) <= newest - dt.timedelta(days=1)}
+    assert got and all(got[h] == exact[h] for h in got)
+    assert set(closed) <= set(got)
