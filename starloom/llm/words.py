@@ -18,8 +18,8 @@ WHITESPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-#: Bytes hashed at once; bounds the working memory of a very long text.
-SPAN = 1 << 20
+#: Bytes or words hashed at once; keeps the working arrays in the processor's cache.
+SPAN = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -55,7 +55,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, limit: int = 4 * SPAN) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of documents of about ``limit`` bytes together; a longer document stands alone."""
     at, n = 0, len(offsets) - 1
     while at < n:
@@ -103,3 +103,16 @@ def _hash_span(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * _POWER[: len(data)], dtype=np.uint64, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _INVERSE[starts] + lengths * np.uint64(_BASE))
+
+
+def hash_runs(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every ``k`` consecutive words, given the hashes of the words."""
+    out = np.empty(max(0, len(words) - k + 1), dtype=np.uint64)
+    step = SPAN - k
+    for at in range(0, len(out), step):
+        part = words[at : at + step + k - 1]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * _POWER[: len(part)], dtype=np.uint64, out=sums[1:])
+        n = len(part) - k + 1
+        out[at : at + n] = (sums[k:] - sums[:-k]) * _INVERSE[:n]
+    return mix(out)
