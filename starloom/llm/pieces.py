@@ -106,8 +106,8 @@ class Trie:
             starts, ends, state = starts[go], ends[go], to[go]
             length += 1
             hit = self.value[state] >= 0
-            found.append((starts[hit], np.full(int(hit.sum()), length), self.value[state[hit]]))
-        return tuple(np.concatenate(x) for x in zip((np.zeros(0, int),) * 3, *found, strict=True))
+            found.append((starts[hit], np.full(int(hit.sum()), length, np.int32), self.value[state[hit]]))
+        return tuple(np.concatenate(x) for x in zip((np.zeros(0, np.int32),) * 3, *found, strict=True))
 
 
 @dataclass
@@ -147,29 +147,32 @@ class Vocabulary:
     def split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all words in a row, and where each word's begin (and the end)."""
         data = np.frombuffer(b"".join(words), np.uint8)
-        size = np.array([len(w) for w in words], dtype=np.int64)
-        end = np.cumsum(size)
-        word = np.repeat(np.arange(len(words)), size)
-        letters = np.flatnonzero((data & 0xC0) != 0x80)
-        width = np.diff(np.append(letters, len(data)))
+        size = np.array([len(w) for w in words], dtype=np.int32)
+        end = np.cumsum(size, dtype=np.int32)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), size)
+        letters = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+        width = np.diff(np.append(letters, len(data))).astype(np.int32)
         at, length, piece = self.trie.matches(data, letters, end[word[letters]])
         single = np.zeros(len(data), dtype=bool)
-        letter_width = np.zeros(len(data), dtype=np.int64)
+        letter_width = np.zeros(len(data), dtype=np.int32)
         letter_width[letters] = width
         single[at[length == letter_width[at]]] = True
         bare = letters[~single[letters]]
         at, length = np.concatenate((at, bare)), np.concatenate((length, letter_width[bare]))
-        piece = np.concatenate((piece, np.full(len(bare), -1)))
+        piece = np.concatenate((piece, np.full(len(bare), -1, np.int32)))
         score = np.where(piece < 0, self.unknown_score, self.weights[piece])
         # Positions are numbered with one more for the end of every word.
         place = at + word[at]
         inside = at - (end - size)[word[at]]
-        best, came, used = np.full(len(data) + len(words), -np.inf), np.zeros(len(data) + len(words), np.int64), np.zeros(len(data) + len(words), np.int64)
-        begins = (end - size) + np.arange(len(words))
+        best = np.full(len(data) + len(words), -np.inf)
+        came, used = np.zeros((2, len(best)), np.int32)
+        begins = (end - size) + np.arange(len(words), dtype=np.int32)
         best[begins] = 0.0
+        if size.max(initial=0) < 1 << 16:
+            inside = inside.astype(np.uint16)  # sorted in linear time
         by = np.argsort(inside, kind="stable")
         place, target, score, piece = place[by], (place + length)[by], score[by], piece[by]
-        edges = np.flatnonzero(np.diff(inside[by], prepend=-1, append=np.iinfo(np.int64).max))
+        edges = np.append(np.flatnonzero(np.diff(inside[by].astype(np.int32), prepend=-1)), len(by))
         for a, b in zip(edges, edges[1:]):
             # From one position of a word every piece leads to another place.
             total = best[place[a:b]] + score[a:b]
@@ -199,7 +202,7 @@ class Vocabulary:
     def encode(self, column: pa.Array) -> Iterator[pa.ListArray]:
         """Piece numbers of every text, in slices of documents; a null or empty text has none."""
         data, offsets = text_buffer(column)
-        for at, to in slices(offsets, 2 << 20):  # the more words, the more of them repeat
+        for at, to in slices(offsets):
             part, inner = data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
             full = np.diff(inner) > 0
             part = np.insert(part, inner[:-1][full], 32)
@@ -226,20 +229,34 @@ class Vocabulary:
         data = self.text[np.arange(total[-1] if len(ids) else 0) + np.repeat(self.text_at[ids] - total + size, size)].tobytes()
         return data.removeprefix(b" ").decode(errors="replace")
 
+    def decode_all(self, column: pa.ListArray) -> pa.StringArray:
+        """The text of every list of piece numbers, null for null."""
+        ids, edges = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        texts = [self.decode(ids[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
-def encode_texts(docs: DataFrame, model: str, text_col: str = "text", pieces_col: str = "pieces") -> DataFrame:
-    """``docs`` plus the piece numbers of every text. A null text has none. An existing column of that name is replaced."""
-    docs = docs.drop(pieces_col)
+
+def encode_texts(docs: DataFrame, model: str, text_col: str = "text", pieces_col: str = "pieces", decoded_col: str | None = None) -> DataFrame:
+    """``docs`` plus the piece numbers of every text; a null text has none.
+
+    With ``decoded_col``, the text that the pieces decode to is added too, in the same pass. Existing
+    columns of these names are replaced.
+    """
+    added = [T.StructField(pieces_col, T.ArrayType(T.IntegerType()))]
+    if decoded_col:
+        added.append(T.StructField(decoded_col, T.StringType()))
+    docs = docs.drop(*(f.name for f in added))
     held = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for pieces in held.value.encode(batch.column(text_col)):
-                yield batch.slice(at, len(pieces)).append_column(pieces_col, pieces)
+                own = batch.slice(at, len(pieces)).append_column(pieces_col, pieces)
                 at += len(pieces)
+                yield own.append_column(decoded_col, held.value.decode_all(pieces)) if decoded_col else own
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField(pieces_col, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema, *added]))
 
 
 def decode_pieces(docs: DataFrame, model: str, pieces_col: str = "pieces", text_col: str = "decoded") -> DataFrame:
@@ -249,8 +266,7 @@ def decode_pieces(docs: DataFrame, model: str, pieces_col: str = "pieces", text_
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [held.value.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column(pieces_col)]
-            yield batch.append_column(text_col, pa.array(texts, pa.string()))
+            yield batch.append_column(text_col, held.value.decode_all(batch.column(pieces_col)))
 
     return docs.mapInArrow(decode, T.StructType([*docs.schema, T.StructField(text_col, T.StringType())]))
 
@@ -262,8 +278,8 @@ def default_model() -> str:
 
 def encoded_documents(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """The pieces of every document, and whether they decode to exactly its text."""
-    model = model or default_model()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return decode_pieces(encode_texts(docs, model), model).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), "pieces"
+    return encode_texts(docs, model or default_model(), decoded_col="decoded").select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
