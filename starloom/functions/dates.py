@@ -14,6 +14,7 @@ from starloom.functions.conversions import code_text
 
 # Visit time text: month, day and hour with one or two digits, a four-digit year, two-digit minutes.
 VISIT_TIME_FORMAT = "M/d/yyyy H:mm"
+VISIT_TIME_SHAPE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 # Date text formats accepted when none is given: ISO, US slashes, and day-abbreviated month-year.
 DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "d-MMM-yyyy")
@@ -33,11 +34,12 @@ def parse_visit_time(c: Column) -> Column:
     ``try_to_timestamp`` validates without raising but yields a zoned value, which would shift
     wall-clock times that fall into a daylight-saving gap. It is used only as the guard; the value
     itself comes from ``to_timestamp_ntz``, which keeps the wall-clock reading whatever the session
-    zone is. Trailing seconds, ISO text and impossible dates all fail the guard.
+    zone is. Impossible dates fail the guard. Trailing seconds, ISO text, signs and parts with more
+    digits than the format has, which the parser would accept, are ruled out by the text's shape.
     """
     s = trim_space(c)
     fmt = F.lit(VISIT_TIME_FORMAT)
-    return F.when(F.try_to_timestamp(s, fmt).isNotNull(), F.to_timestamp_ntz(s, fmt))
+    return F.when(s.rlike(VISIT_TIME_SHAPE) & F.try_to_timestamp(s, fmt).isNotNull(), F.to_timestamp_ntz(s, fmt))
 
 
 def lenient_date(c: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import skew_join
 from starloom.session import work_dir
 
 MAX_ROUNDS = 1000
@@ -33,10 +32,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     edges = links.select("node", "token").distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        token_min = skew_join(edges, labels, ["node"], salt_by=["token"]).groupBy("token").agg(
+        token_min = edges.join(labels, ["node"]).groupBy("token").agg(
             F.min("label").alias("tlabel")
         )
-        node_min = skew_join(edges, token_min, ["token"], salt_by=["node"]).groupBy("node").agg(
+        node_min = edges.join(token_min, ["token"]).groupBy("node").agg(
             F.min("tlabel").alias("cand")
         )
         stepped = labels.join(node_min, "node", "left").select(

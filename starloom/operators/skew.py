@@ -1,19 +1,14 @@
 """Skew-safe building blocks for hot keys.
 
-A single consumer, place or domain may hold a large share of all visits. Two situations need care:
-
-* **Ordered scans within a group** (visit ranks, sessions, running maxima). A window partitioned by
-  the group key sends a hot group to one task. :func:`range_buckets` instead range-partitions on
-  (group key, order), which samples the distribution and splits a hot group across many buckets,
-  then freezes the bucket numbers with a reliable checkpoint. Work then runs per (group, bucket),
-  and a small per-(group, bucket) summary carries totals across bucket borders; a hot group
-  appears in that summary at most once per bucket.
-* **Joins on a hot key.** :func:`skew_join` broadcasts a lookup whose size is bounded by the
-  optimizer's estimate. Otherwise it finds the keys that produce the most joined rows (bounded in
-  number, so the list is safe to broadcast); for each, the side with more of the key's rows is
-  spread over ``salts`` sub-keys and the other side's rows of that key are copied to each sub-key,
-  so no task receives a whole hot key. Every other key joins through the ordinary shuffle, so the
-  result is exact.
+A single consumer, place or domain may hold a large share of all visits. Ordered scans within a group
+(visit ranks, sessions, running maxima) then need care. A window partitioned by
+the group key sends a hot group to one task. :func:`range_buckets` instead range-partitions on
+(group key, order), which samples the distribution and splits a hot group across many buckets,
+then freezes the bucket numbers with a reliable checkpoint. Work then runs per (group, bucket),
+and a small per-(group, bucket) summary carries totals across bucket borders; a hot group
+appears in that summary at most once per bucket.
+
+Joins need no help here: adaptive execution splits the large partitions of a join by their measured size.
 """
 
 from __future__ import annotations
@@ -28,55 +23,23 @@ from starloom.session import work_dir
 
 BUCKET = "_bucket"
 
-# Defaults for hot-key salting: keys producing at least this many joined rows are hot; at most this
-# many hot keys are salted (the heaviest ones); each hot key is spread over this many salts.
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-SALTS = 64
-# A lookup side whose size estimate is within spark.sql.autoBroadcastJoinThreshold is broadcast:
-# a broadcast hash join shuffles nothing, so no key can be hot. The optimizer's estimate bounds the
-# size from above (scans count their files, filters and aggregates never shrink it, joins multiply).
-BROADCAST_SMALL_LOOKUPS = True
 # Number of range buckets for ordered scans; None follows spark.sql.shuffle.partitions (and AQE).
 BUCKETS: int | None = None
-# Inputs whose size estimate is at most this many bytes are scanned as one bucket per group: even
-# a group holding every row then fits one task, so range bucketing would only add work.
-SINGLE_TASK_BYTES = 32 * 1024 * 1024
-# Share of the large side that is sampled to find hot keys. A key with HOT_KEY_ROWS rows shows up
-# about HOT_KEY_ROWS * HOT_KEY_SAMPLE times in the sample, far above noise; the sample only decides
-# which keys are salted, so it never changes the join result.
-HOT_KEY_SAMPLE = 0.01
 
 
 def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buckets: int | None = None) -> DataFrame:
     """Add ``_bucket``: an order-preserving bucket number within each group, frozen by a checkpoint.
 
     Rows of one group with smaller order values never land in a larger bucket, and a hot group is
-    split over several buckets. An input whose size estimate is within ``SINGLE_TASK_BYTES`` gets
-    one bucket per group, as any group of it fits one task.
+    split over several buckets.
     """
     buckets = BUCKETS if buckets is None else buckets
-    if buckets is None and _estimated_bytes(df) <= SINGLE_TASK_BYTES:
-        return df.withColumn(BUCKET, F.lit(0))
     work_dir(df.sparkSession)
     spec = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(buckets, *spec) if buckets else df.repartitionByRange(*spec)
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``, an upper bound for scans, filters and aggregates."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the optimizer's size estimate of ``df`` is within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit <= 0:
-        return False
-    return _estimated_bytes(df) <= limit
-
-
 def _group_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add non-NULL stand-ins for the group keys: a value column and a NULL flag per key.
 
@@ -109,97 +72,3 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("_prior") + F.col("_local")).cast("long").alias(out),
     )
-
-
-def hot_keys(
-    big: DataFrame,
-    on: Sequence[str],
-    min_rows: int | None = None,
-    limit: int | None = None,
-    sample: float | None = None,
-    small: DataFrame | None = None,
-) -> DataFrame:
-    """The heaviest non-NULL join keys, at most ``limit`` of them, with ``_split_big``: whether the
-    large side holds more of the key's rows than ``small`` (and so is the side to split).
-
-    A key's weight is the number of output rows it produces: its estimated row count on the large
-    side times its row count on ``small`` (a side without rows for the key counts as one). Keys
-    weighing about ``min_rows`` or more are hot. The large side is counted in a ``sample`` of its
-    rows (all rows when ``sample`` is 1) and ``small`` in full, so a key with few large-side rows but
-    very many lookup rows is still found; both counts use partial aggregation, so a hot key is
-    reduced inside each task before any shuffle.
-    """
-    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    limit = MAX_HOT_KEYS if limit is None else limit
-    fraction = HOT_KEY_SAMPLE if sample is None else sample
-    not_null = None
-    for c in on:
-        e = F.col(c).isNotNull()
-        not_null = e if not_null is None else not_null & e
-    probe = big.where(not_null)
-    slack = 1.0
-    if fraction < 1:
-        probe = probe.sample(fraction=fraction, seed=7)
-        slack = 0.5  # sampling noise: accept keys whose estimate reaches half the threshold
-    counts = probe.groupBy(*on).agg((F.count(F.lit(1)) / F.lit(min(fraction, 1.0))).alias("_big_rows"))
-    if small is not None:
-        small_counts = small.where(not_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_small_rows"))
-        counts = counts.join(small_counts, list(on), "full_outer")
-        big_rows = F.coalesce(F.col("_big_rows"), F.lit(1.0))
-        small_rows = F.coalesce(F.col("_small_rows"), F.lit(1))
-        weight = big_rows * small_rows
-        split_big = big_rows >= small_rows
-    else:
-        weight = F.col("_big_rows")
-        split_big = F.lit(True)
-    hot = counts.withColumn("_weight", weight).where(F.col("_weight") >= F.lit(min_rows * slack))
-    return hot.orderBy(F.col("_weight").desc()).limit(limit).select(*on, split_big.alias("_split_big"))
-
-
-def skew_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    salt_by: Sequence[str] | None = None,
-    min_rows: int | None = None,
-    salts: int | None = None,
-    limit: int | None = None,
-) -> DataFrame:
-    """Equi-join ``big`` and ``small`` on the columns ``on`` (NULL never matches), salting hot keys.
-
-    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). A lookup small enough to
-    broadcast (by the optimizer's upper-bound estimate) is simply broadcast. Otherwise, for each hot
-    key the side with more of its rows is split over ``salts`` sub-keys and the other side's rows
-    of that key are copied to every sub-key, so the key's output is produced by many tasks.
-    ``salt_by`` names columns that tell big-side rows of one key apart (a row id is ideal); salts
-    are hashes, so they are the same if a task is retried. The output has ``on`` once, then the
-    other columns of both sides.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_join supports inner and left joins")
-    if BROADCAST_SMALL_LOOKUPS and fits_broadcast(small):
-        return big.join(F.broadcast(small), list(on), how)
-    salts = SALTS if salts is None else salts
-    hot = F.broadcast(hot_keys(big, on, min_rows, limit, small=small).withColumn("_hot", F.lit(True)))
-    salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    zero = F.array(F.lit(0))
-
-    def one(cols: list[str]) -> Column:
-        return F.array(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))
-
-    big_t = big.join(hot, list(on), "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot").isNull(), zero).when(F.col("_split_big"), one(salt_cols)).otherwise(every)
-        ),
-    ).drop("_hot", "_split_big")
-    small_cols = [c for c in small.columns if c not in on] or list(on)
-    small_t = small.join(hot, list(on), "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot").isNull(), zero).when(F.col("_split_big"), every).otherwise(one(small_cols))
-        ),
-    ).drop("_hot", "_split_big")
-    return big_t.join(small_t, [*on, "_salt"], how).drop("_salt")

@@ -67,7 +67,3 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

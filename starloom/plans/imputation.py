@@ -19,6 +19,10 @@ from starloom.plans.common import finish_run, target_layer
 from starloom.sources.tables import read_table
 
 SEED = 20240301
+# Buckets that home states are hashed into.
+STATE_BUCKETS = 64
+# Partitions the forest is trained on, whatever the input or the cluster.
+FIT_PARTITIONS = 32
 NUMERIC_FEATURES = [
     "homeowner_probability", "length_of_residence", "has_children", "married", "single",
     "purchase_price", "ownership_year", "residential_props_owned", "commercial_props_owned",
@@ -50,26 +54,31 @@ def consumer_features(demographics: DataFrame, properties: DataFrame, interests:
         F.count(F.lit(1)).cast("double").alias("address_versions"), F.min("state").alias("home_state")
     )
     joined = d.join(p, "agrid20", "left").join(i, "agrid20", "left").join(a, "agrid20", "left")
-    return joined.fillna(-1.0, subset=NUMERIC_FEATURES).fillna("", subset=["home_state"])
+    # Any number of state spellings shares a fixed number of buckets.
+    state = F.pmod(F.xxhash64(F.upper(F.coalesce("home_state", F.lit("")))), F.lit(STATE_BUCKETS)).cast("double")
+    return joined.fillna(-1.0, subset=NUMERIC_FEATURES).withColumn("state_bucket", state)
 
 
 def income_model() -> Pipeline:
-    state = StringIndexer(inputCol="home_state", outputCol="state_idx", handleInvalid="keep")
     label = StringIndexer(inputCol="label_code", outputCol="label", stringOrderType="alphabetAsc")
-    vec = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "state_idx"], outputCol="features")
+    vec = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "state_bucket"], outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40, maxDepth=8,
                                     maxBins=64, seed=SEED)
-    return Pipeline(stages=[state, label, vec, forest])
+    return Pipeline(stages=[label, vec, forest])
 
 
 def train_income_model(features: DataFrame) -> PipelineModel:
-    """Fit on consumers whose demographic rows carry a code."""
-    return income_model().fit(features.where(F.col("label_code").isNotNull()))
+    """Fit on consumers whose demographic rows carry a code.
+
+    The forest samples rows by partition and position, so both are fixed by the consumer id first.
+    """
+    known = features.where(F.col("label_code").isNotNull())
+    return income_model().fit(known.repartition(FIT_PARTITIONS, "agrid20").sortWithinPartitions("agrid20"))
 
 
 def predict_income_codes(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Predicted code for each consumer whose demographic rows all lack one."""
-    labels = model.stages[1].labelsArray[0]
+    labels = model.stages[0].labelsArray[0]
     unknown = features.where(F.col("label_code").isNull())
     scored = model.transform(unknown)
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=labels)

@@ -7,8 +7,8 @@ folder and becomes the current output only when complete, so running it again ov
 source, or after a run stopped part-way, gives a current output with identical contents: nothing is
 appended twice and no table keeps rows of an earlier run.
 
-``append_visits`` extends an existing visits table with a new source snapshot. Each snapshot
-becomes its own ``batch=<id>`` partition, written to a fresh attempt folder and published under
+``append_visits`` extends an existing visits table with a new source snapshot. The existing table
+is left where it is; each snapshot becomes a ``batch=<id>`` partition of a table beside it, written to a fresh attempt folder and published under
 its final name only if that batch is not there yet, so a restarted append never adds a second
 copy and existing batches are never touched. The new ids continue after the largest existing id
 with no gaps.
@@ -57,24 +57,30 @@ def create_layer_tables(spark: SparkSession, target: Layer) -> DataFrame:
     return widths.join(counts, "table_name")
 
 
-def snapshot_id(source_path: str) -> str:
-    """A stable name for one source snapshot, used as its batch name."""
-    return hashlib.sha1(source_path.rstrip("/").encode()).hexdigest()[:16]
+def snapshot_id(spark: SparkSession, source_path: str) -> str:
+    """A name for one source snapshot, used as its batch name.
+
+    It depends on the path, length and modification time of every file, so new data at an old path is
+    a new snapshot, and a restart over the same files is not.
+    """
+    files = sorted("|".join(map(str, f)) for f in runs.files(spark, source_path))
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
 
 
-def append_visits(existing: DataFrame, source: DataFrame, table_path: str, batch: str, base_batch: str = "base") -> DataFrame:
-    """Append the visits of ``source`` to the visits table at ``table_path`` as batch ``batch``.
+def append_visits(existing: DataFrame, source: DataFrame, table_path: str, batch: str) -> DataFrame:
+    """Append the visits of ``source`` to those of ``existing`` as batch ``batch`` of ``table_path``.
 
-    ``existing`` seeds the table as batch ``base_batch`` (rewritten identically on every run).
-    Appended ids are exactly ``M+1 .. M+n`` where ``M`` is the largest id outside this batch
-    (0 if none) and ``n`` the number of source rows. Returns the appended rows.
+    Appended ids are exactly ``M+1 .. M+n`` where ``M`` is the largest id of ``existing`` and earlier
+    batches (0 if none) and ``n`` the number of source rows. Returns the appended rows. All visits are
+    those of ``existing`` and of every batch.
     """
     spark = source.sparkSession
-    _publish_batch(spark, conform(existing, schemas.WEB_ACTIVITY), table_path, base_batch)
     final = _batch_path(table_path, batch)
     if not runs.exists(spark, final):
-        current = spark.read.parquet(table_path)
-        max_id = current.where(F.col(BATCH_COLUMN) != F.lit(batch)).agg(F.max("activity_id")).first()[0] or 0
+        ids = existing.select("activity_id")
+        if runs.exists(spark, table_path):
+            ids = ids.unionByName(spark.read.schema(schemas.WEB_ACTIVITY.schema).parquet(f"{table_path}/{BATCH_COLUMN}=*").select("activity_id"))
+        max_id = ids.agg(F.max("activity_id")).first()[0] or 0
         new_rows = with_dense_ids(visit_rows(select_source_columns(source)), "activity_id", start=max_id + 1)
         _publish_batch(spark, conform(new_rows, schemas.WEB_ACTIVITY), table_path, batch)
     return spark.read.parquet(table_path).where(F.col(BATCH_COLUMN) == F.lit(batch)).drop(BATCH_COLUMN)
@@ -123,14 +129,14 @@ def marketing_elt_full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def incremental_visit_append_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the source snapshot of ``sf_dir`` to a visits table seeded with its web_activity."""
+    """Append the source snapshot of ``sf_dir`` to the visits of its web_activity."""
     table = f"{job_root(spark, sf_dir, 'visits')}/web_activity.parquet"
     source_path = f"{sf_dir.rstrip('/')}/auto_marketing.parquet"
     return append_visits(
         read_table(spark, sf_dir, "web_activity"),
         read_table(spark, sf_dir, "auto_marketing"),
         table,
-        snapshot_id(source_path),
+        snapshot_id(spark, source_path),
     )
 
 

@@ -8,8 +8,8 @@ The fact reproduces the layer's join semantics exactly: it is not a visit table.
 repeated once per consumer version, per consumer-dimension row sharing its e-mail, per location
 re-attached to it, per geography row of its (city, postal code) and per property version; visits
 whose consumer, e-mail, location, geography or source finds no match are dropped. The joins on
-consumer id and on place are where hot keys live (a crawler identity, a popular city), so they go
-through :func:`starloom.operators.skew.skew_join`; the visit rank is computed with the skew-safe
+consumer id and on place are where hot keys live (a crawler identity, a popular city); adaptive
+execution splits their partitions. The visit rank is computed with the skew-safe
 :func:`starloom.operators.skew.rank_within_groups` after the joins, so it numbers fact rows.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions import date_key, day_of_week, to_double, yes_no
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
-from starloom.operators.skew import rank_within_groups, skew_join
+from starloom.operators.skew import rank_within_groups
 from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_table
 
@@ -125,7 +125,7 @@ def fact_joined(
     sources = dim_source_df.select(
         F.col("Domain").alias("domain"), F.col("Category").alias("page_level_cat1"), "Source_ID"
     ).where(F.col("domain").isNotNull() & F.col("page_level_cat1").isNotNull())
-    with_source = skew_join(w, sources, ["domain", "page_level_cat1"], salt_by=["activity_id"])
+    with_source = w.join(sources, ["domain", "page_level_cat1"])
 
     geo = geo_location.where(F.col("geo_city").isNotNull() & F.col("geo_postal_code").isNotNull()).select(
         "activity_id", F.col("geo_id").alias("_location_id"), "geo_city", "geo_postal_code"
@@ -134,7 +134,7 @@ def fact_joined(
     places = dim_geography_df.select(
         F.col("City").alias("geo_city"), F.col("Zip").alias("geo_postal_code"), "Geo_ID"
     ).where(F.col("geo_city").isNotNull() & F.col("geo_postal_code").isNotNull())
-    placed = skew_join(located, places, ["geo_city", "geo_postal_code"], salt_by=["_location_id"])
+    placed = located.join(places, ["geo_city", "geo_postal_code"])
 
     # Consumer side, one row per (consumer version, consumer-dimension row, property version or none).
     cons = consumers.where(F.col("agrid20").isNotNull() & F.col("email").isNotNull()).select("agrid20", "email")
@@ -142,12 +142,7 @@ def fact_joined(
     props = properties.where(F.col("agrid20").isNotNull()).select("agrid20", "purchase_price")
     consumer_side = cons.join(by_mail, "email").select("agrid20", "Consumer_ID").join(props, "agrid20", "left")
 
-    joined = skew_join(
-        placed.select("activity_id", "_location_id", "agrid20", "Geo_ID", "Source_ID", "activity_timestamp"),
-        consumer_side,
-        ["agrid20"],
-        salt_by=["_location_id", "Geo_ID"],
-    )
+    joined = placed.select("activity_id", "_location_id", "agrid20", "Geo_ID", "Source_ID", "activity_timestamp").join(consumer_side, ["agrid20"])
     return joined.select(
         "agrid20",
         "Consumer_ID",
@@ -260,39 +255,49 @@ def dense_surrogate_keys_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- star reports and lookup diagnostics --------------------------------------------------------
 
-def _fact_rows_per(fact: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.join(dim.select(key, label), key).groupBy(label).agg(F.sum("_n").cast("long").alias("fact_rows"))
-
-
-def star_visits_by_state(fact: DataFrame, dim_geography_df: DataFrame) -> DataFrame:
-    """Fact rows per geography state (counts repeated visits where lookups fan out)."""
-    return _fact_rows_per(fact, dim_geography_df, "Geo_ID", "State")
-
-
-def star_visits_by_income_code(fact: DataFrame, dim_consumer_df: DataFrame) -> DataFrame:
-    """Fact rows per consumer income code."""
-    return _fact_rows_per(fact, dim_consumer_df, "Consumer_ID", "Income_Code")
+def fact_rows_by(tables: dict[str, DataFrame], label: str) -> DataFrame:
+    """``(label, fact_rows)``: fact rows per ``State``, ``Income_Code`` or ``Category``.
 
+    The fact holds every combination of a visit's places with its consumer's rows, so its rows are
+    counted by multiplying counts per key. Neither the fact nor a dimension is built.
+    """
+    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        keys = keys + [label] * (label in rows.columns and label not in keys)
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
-def star_visits_by_category(fact: DataFrame, dim_source_df: DataFrame) -> DataFrame:
-    """Fact rows per first-level page category."""
-    return _fact_rows_per(fact, dim_source_df, "Source_ID", "Category")
+    visits = tables["web_activity"].dropna(subset=["agrid20", "domain", "page_level_cat1"]).select(
+        "activity_id", "agrid20", F.col("page_level_cat1").alias("Category")
+    )
+    located = counted(visits.join(tables["geo_location"], "activity_id"), ["agrid20", "geo_city", "geo_postal_code"], "_visits")
+    geography = dim_geography_rows(tables["geo_location"], tables["web_activity"], tables["addresses"])
+    places = counted(
+        geography.withColumnsRenamed({"City": "geo_city", "Zip": "geo_postal_code"}), ["geo_city", "geo_postal_code"], "_places"
+    )
+    dimension = dim_consumer_rows(tables["consumers"], tables["demographics"], tables["interests"])
+    mails = counted(dimension.withColumnRenamed("Email", "email"), ["email"], "_mails")
+    versions = tables["consumers"].groupBy("agrid20", "email").agg(F.count(F.lit(1)).alias("_versions")).join(mails, "email")
+    consumers = versions.groupBy("agrid20", *[label] * (label in versions.columns)).agg(F.sum(F.col("_versions") * F.col("_mails")).alias("_rows"))
+    homes = tables["properties"].groupBy("agrid20").agg(F.count(F.lit(1)).alias("_homes"))
+    rows = F.col("_visits") * F.col("_places") * F.col("_rows") * F.coalesce("_homes", F.lit(1))
+    return (
+        located.join(places, ["geo_city", "geo_postal_code"]).join(consumers.join(homes, "agrid20", "left"), "agrid20")
+        .groupBy(label).agg(F.sum(rows).cast("long").alias("fact_rows"))
+    )
 
 
 def star_visits_by_state_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    star = _star(spark, sf_dir)
-    return star_visits_by_state(star.read(spark, "fact_marketing"), star.read(spark, "dim_geography"))
+    """Fact rows per geography state (counts repeated visits where lookups fan out)."""
+    return fact_rows_by({n: read_table(spark, sf_dir, n) for n in STAR_INPUTS}, "State")
 
 
 def star_visits_by_income_code_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    star = _star(spark, sf_dir)
-    return star_visits_by_income_code(star.read(spark, "fact_marketing"), star.read(spark, "dim_consumer"))
+    """Fact rows per consumer income code."""
+    return fact_rows_by({n: read_table(spark, sf_dir, n) for n in STAR_INPUTS}, "Income_Code")
 
 
 def star_visits_by_category_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    star = _star(spark, sf_dir)
-    return star_visits_by_category(star.read(spark, "fact_marketing"), star.read(spark, "dim_source"))
+    """Fact rows per first-level page category."""
+    return fact_rows_by({n: read_table(spark, sf_dir, n) for n in STAR_INPUTS}, "Category")
 
 
 def geography_lookup_fanout(geo_location: DataFrame, web_activity: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -350,9 +355,9 @@ def visits_lost_before_fact(
         .withColumn("_source_ok", F.lit(True))
     )
     w = web_activity.select("activity_id", "agrid20", "domain", "page_level_cat1")
-    flagged = skew_join(w, per_consumer, ["agrid20"], "left", salt_by=["activity_id"])
+    flagged = w.join(per_consumer, ["agrid20"], "left")
     flagged = flagged.join(per_activity, "activity_id", "left")
-    flagged = skew_join(flagged, sources, ["domain", "page_level_cat1"], "left", salt_by=["activity_id"])
+    flagged = flagged.join(sources, ["domain", "page_level_cat1"], "left")
     reason = (
         F.when(F.col("_has_email").isNull(), F.lit("no_consumer"))
         .when(~F.col("_has_email"), F.lit("no_email"))

@@ -8,6 +8,7 @@ and register it as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,7 +52,9 @@ def local_session(
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared working folder named by ``spark.checkpoint.dir``; created only when unset.
+    """The shared working folder named by ``spark.checkpoint.dir``; created only in local mode if unset.
+
+    On a cluster, executors cannot see a folder of one machine, so a missing setting is an error there.
 
     Spark puts reliable checkpoints in a subfolder of it. Written tables go beside them.
     """
@@ -59,6 +62,8 @@ def work_dir(spark: SparkSession) -> str:
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         existing = sc.getCheckpointDir()
+        if not existing and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = existing.rsplit("/", 1)[0] if existing else tempfile.mkdtemp(prefix="starloom-run-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

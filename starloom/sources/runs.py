@@ -31,6 +31,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of every file at or under ``path``."""
+    fs, p = _fs(spark, path)
+    found, each = [], fs.listFiles(p, True)
+    while each.hasNext():
+        f = each.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
 def new_run_folder(root: str) -> str:
     """A fresh, time-ordered folder name for one run under ``root``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -68,7 +78,7 @@ def publish_once(spark: SparkSession, attempt: str, final_path: str) -> bool:
     """Move a finished attempt to ``final_path`` unless that already exists; True if moved.
 
     If another attempt was published first, this attempt's own folder (made by this run) is
-    removed.
+    removed. Raises if the move fails, so that a caller never records a batch that is not there.
     """
     fs, dst = _fs(spark, final_path)
     _, src = _fs(spark, attempt)
@@ -76,4 +86,9 @@ def publish_once(spark: SparkSession, attempt: str, final_path: str) -> bool:
         fs.delete(src, True)
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        if not fs.exists(dst):
+            raise OSError(f"could not move {attempt} to {final_path}")
+        fs.delete(src, True)
+        return False
+    return True

@@ -80,9 +80,6 @@ def snapshot(source: DataFrame, path: str) -> DataFrame:
     return source.sparkSession.read.parquet(path)
 
 
-def read_staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
-
 
 # Expected columns with their presence and Spark type name, from DuckDB's catalogue of the source.
 SOURCE_SCHEMA_CHECK_SQL = (

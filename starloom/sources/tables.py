@@ -52,10 +52,6 @@ def read_source(spark: SparkSession, folder: str, name: str = SOURCE_TABLE) -> D
     return select_source_columns(read_table(spark, folder, name))
 
 
-def source_stream_schema() -> T.StructType:
-    """Declared schema for reading the source as a stream (streams cannot infer one)."""
-    return SOURCE_SCHEMA
-
 
 def checked_length(c: Column, limit: int, label: str) -> Column:
     """Pass ``c`` through, failing the task when a value is longer than ``limit`` characters.

@@ -101,9 +101,18 @@ def test_income_imputation_valid_repeatable_and_better_than_chance(spark, sf):
     train = feats.where(F.abs(F.hash("agrid20")) % 5 != 0)
     test = feats.where(F.abs(F.hash("agrid20")) % 5 == 0)
     model = imputation.train_income_model(train)
-    labels = model.stages[1].labelsArray[0]
+    labels = model.stages[0].labelsArray[0]
     scored = model.transform(test.where(F.col("label_code").isin(labels)))
     hits = scored.where(F.col("prediction") == F.col("label")).count()
     total = scored.count()
     assert total > 0 and hits / total >= 1.0 / (2 * len(labels))
     assert not math.isnan(hits / total)
+
+
+def test_income_imputation_takes_any_number_of_states_and_any_partitioning(spark, sf):
+    t = [read_table(spark, sf, n) for n in ("demographics", "properties", "interests", "addresses")]
+    t[3] = t[3].withColumn("state", F.concat("state", (F.xxhash64("agrid20") % 90).cast("string")))  # made-up spellings
+    found = [
+        sorted(map(tuple, imputation.income_code_imputation(*(x.repartition(n) for x in t)).collect())) for n in (3, 7)
+    ]
+    assert found[0] == found[1] and found[0]

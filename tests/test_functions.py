@@ -65,7 +65,8 @@ def test_visit_time(spark, zone):
     want = dt.datetime(2024, 3, 5, 7, 4)
     assert one(spark, S.parse_visit_time, "3/5/2024 7:04", T.StringType()) == want
     assert one(spark, S.parse_visit_time, " 03/05/2024 07:04 ", T.StringType()) == want
-    for bad in ["02/30/2024 07:04", "03/05/2024 07:04:09", "2024-03-05 07:04", "bad", "", None, "3/5/2024 7:4"]:
+    for bad in ["02/30/2024 07:04", "03/05/2024 07:04:09", "2024-03-05 07:04", "bad", "", None, "3/5/2024 7:4",
+                "003/05/2024 07:04", "3/005/2024 7:04", "3/5/2024 007:04", "3/5/+12024 7:04"]:
         assert one(spark, S.parse_visit_time, bad, T.StringType()) is None, bad
     # a wall-clock time inside the daylight-saving gap keeps its reading
     assert one(spark, S.parse_visit_time, "3/10/2024 2:30", T.StringType()) == dt.datetime(2024, 3, 10, 2, 30)
@@ -113,7 +114,7 @@ def plain_visit_time(text):
 
 _pieces = st.one_of(
     st.integers(0, 13).map(str), st.integers(0, 13).map(lambda v: f"{v:02d}"),
-    st.integers(0, 32).map(str), st.integers(0, 32).map(lambda v: f"{v:02d}"),
+    st.integers(0, 32).map(str), st.integers(0, 32).map(lambda v: f"{v:02d}"), st.just("003"), st.just("+3"),
 )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -12,6 +11,7 @@ from starloom import schemas
 from starloom.plans import normalise as N
 from starloom.plans import pipeline as E
 from starloom.plans import star as S
+from starloom.sources import runs
 from starloom.sources.tables import Layer, MissingColumnsError, read_table
 from tests.conftest import assert_same_rows, duck_for, rows_of
 
@@ -88,9 +88,24 @@ def test_incremental_append_continues_ids_and_is_idempotent(spark, small):
     assert ids == list(range(max_existing + 1, max_existing + n_src + 1))
     assert_same_rows(first.drop("activity_id"), duck_for(small), N.VISIT_ROWS_SQL)
     first_rows = rows_of(first)
-    table_path = os.path.dirname(first.inputFiles()[0]).rsplit("/", 1)[0]
-    # a restart writes the same batch again instead of adding a second copy
+    # a restart finds the batch instead of adding a second copy
     again = E.incremental_visit_append_job(spark, small)
     assert rows_of(again) == first_rows
-    table = spark.read.parquet(table_path)
-    assert table.count() == read_table(spark, small, "web_activity").count() + n_src
+
+
+def test_new_data_at_an_old_path_is_appended(spark, small, tmp_path):
+    visits, source = read_table(spark, small, "web_activity"), read_table(spark, small, "auto_marketing")
+    path, table = str(tmp_path / "snapshot.parquet"), str(tmp_path / "visits")
+    last = visits.agg(F.max("activity_id")).first()[0]
+    for n in (100, 250):
+        source.limit(n).write.mode("overwrite").parquet(path)
+        for _ in range(2):  # the second run is a restart
+            rows = E.append_visits(visits, spark.read.parquet(path), table, E.snapshot_id(spark, path))
+            assert sorted(r.activity_id for r in rows.collect()) == list(range(last + 1, last + n + 1))
+        last += n
+    assert spark.read.parquet(table).count() == 350
+
+
+def test_a_failed_move_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="missing"):
+        runs.publish_once(spark, str(tmp_path / "missing"), str(tmp_path / "table" / "batch=1"))

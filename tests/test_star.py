@@ -65,15 +65,15 @@ def test_fact_rows_and_ranks(spark, sf, duck):
     assert prev.where(F.col("_prev").isNull() & F.col("Visit_Timestamp").isNotNull() & (F.col("User_Visit_Rank") > 1)).count() == 0
 
 
-def test_fact_with_salting_forced(spark, sf, duck, monkeypatch):
-    """Every key with two or more rows is treated as hot: the salted path must give the same rows."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
-    monkeypatch.setattr(skew, "BROADCAST_SMALL_LOOKUPS", False)
-    monkeypatch.setattr(skew, "SALTS", 5)
-    fact = S.build_fact_marketing_job(spark, sf)
-    _check_fact(fact, duck)
-    assert_same_rows(S.visits_lost_before_fact_job(spark, sf), duck, S.VISITS_LOST_BEFORE_FACT_SQL)
+def test_fact_without_broadcasts(spark, sf, duck):
+    """The joins of large tables, which shuffle both sides, give the same rows."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _check_fact(S.build_fact_marketing_job(spark, sf), duck)
+        assert_same_rows(S.visits_lost_before_fact_job(spark, sf), duck, S.VISITS_LOST_BEFORE_FACT_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_rank_within_groups_matches_window(spark):
