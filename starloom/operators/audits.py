@@ -38,3 +38,15 @@ def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str)
     dtype = child.schema[key].dataType
     value = F.col("_k") if isinstance(dtype, T.StringType) else F.col("_k").cast("string")
     return orphans.select(value.alias("key_value"), "child_rows")
+
+
+def declared_key(df: DataFrame, key: str, primary: bool) -> DataFrame:
+    """One row on a declared key: (row_count, null_rows, repeated_values, holds). Only a primary key forbids NULL."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    found = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+        F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("repeated_values"),
+    )
+    broken = F.col("repeated_values") + (F.col("null_rows") if primary else F.lit(0))
+    return found.withColumn("holds", broken == 0)

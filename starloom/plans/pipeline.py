@@ -26,7 +26,9 @@ from starloom.operators.keys import with_dense_ids
 from starloom.plans.common import finish_run, job_root, table_counts, target_layer
 from starloom.sources import runs
 from starloom.plans.normalise import visit_rows, write_normalised_layer
+from starloom.plans.reports import chart_reports, report_union
 from starloom.plans.star import write_star
+from starloom.session import output_dir
 from starloom.sources import staging
 from starloom.sources.tables import Layer, conform, read_table, select_source_columns
 
@@ -100,6 +102,21 @@ def _publish_batch(spark: SparkSession, rows: DataFrame, table_path: str, batch:
     runs.publish_once(spark, attempt, final)
 
 
+def refresh_as(source: DataFrame, name: str) -> None:
+    """Run a full refresh into a new run folder under ``name``; readers find it there once it is complete."""
+    target = Layer(runs.new_run_folder(f"{output_dir(source.sparkSession)}/named/{name}"))
+    run_elt(source, target)
+    finish_run(source.sparkSession, target)
+
+
+def newest_refresh(spark: SparkSession, name: str) -> Layer:
+    """The tables of the newest complete refresh under ``name``."""
+    found = runs.latest_complete(spark, f"{output_dir(spark)}/named/{name}")
+    if found is None:
+        raise LookupError(f"no finished refresh is named {name!r}")
+    return Layer(found)
+
+
 # --- jobs ---------------------------------------------------------------------------------------
 
 def stage_source_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,6 +157,13 @@ def incremental_visit_append_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def named_run_reports_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh the layer under a name of its own, then report on the newest refresh of that name."""
+    name = f"reports-{hashlib.sha1(sf_dir.encode()).hexdigest()[:12]}"
+    refresh_as(read_table(spark, sf_dir, "auto_marketing"), name)
+    return report_union(chart_reports(spark, newest_refresh(spark, name).folder))
+
+
 # --- DuckDB statements of the same results ------------------------------------------------------
 
 def _elt_counts_sql() -> str:

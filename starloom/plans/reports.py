@@ -307,16 +307,21 @@ def consumer_value_bands_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consumer_value_bands(read_table(spark, sf_dir, "properties"), _wa(spark, sf_dir))
 
 
-def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the five chart reports, write each as its own output, and return them as one table."""
-    wa, addresses = _wa(spark, sf_dir), read_table(spark, sf_dir, "addresses")
-    reports = {
-        "income_distribution": income_distribution(read_table(spark, sf_dir, "demographics")),
+def chart_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five chart reports on the tables in ``folder``, by name."""
+    wa, addresses = _wa(spark, folder), read_table(spark, folder, "addresses")
+    return {
+        "income_distribution": income_distribution(read_table(spark, folder, "demographics")),
         "monthly_visits": monthly_visits(wa),
-        "device_brand_visits": device_brand_visits(wa, read_table(spark, sf_dir, "devices")),
+        "device_brand_visits": device_brand_visits(wa, read_table(spark, folder, "devices")),
         "top_states": top_states(addresses),
         "top_cities": top_cities(addresses),
     }
+
+
+def report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the five chart reports, write each as its own output, and return them as one table."""
+    reports = chart_reports(spark, sf_dir)
     layer = target_layer(spark, sf_dir, "reports")
     written = {name: layer.write(df, name=name) for name, df in reports.items()}
     finish_run(spark, layer)

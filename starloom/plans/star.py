@@ -15,11 +15,14 @@ execution splits their partitions. The visit rank is computed with the skew-safe
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import date_key, day_of_week, to_double, yes_no
+from starloom.operators.audits import declared_key
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.operators.skew import rank_within_groups
 from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
@@ -253,6 +256,22 @@ def dense_surrogate_keys_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dense_surrogate_keys(read_table(spark, sf_dir, "web_activity"))
 
 
+STAR_KEYS = [
+    ("dim_date", "Date_ID", True), ("dim_date", "Full_Date", False), ("dim_consumer", "Consumer_ID", True),
+    ("dim_geography", "Geo_ID", True), ("dim_source", "Source_ID", True), ("fact_marketing", "Fact_ID", True),
+]
+
+
+def star_key_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the star from the layer in ``sf_dir`` and check every key that it declares."""
+    star = _star(spark, sf_dir)
+    rows = [
+        declared_key(star.read(spark, table), key, primary).select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*")
+        for table, key, primary in STAR_KEYS
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # --- star reports and lookup diagnostics --------------------------------------------------------
 
 def fact_rows_by(tables: dict[str, DataFrame], label: str) -> DataFrame:

@@ -15,7 +15,7 @@ from starloom.session import local_session
 
 TABLES = [
     "auto_marketing", "consumers", "addresses", "demographics", "properties", "interests",
-    "devices", "web_activity", "geo_location",
+    "devices", "web_activity", "geo_location", "visit_arrivals",
 ]
 
 
