@@ -16,14 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import identity, imputation, journeys, normalise, pipeline, profiles, reports, sketches, star
+from starloom.plans import audiences, identity, imputation, journeys, normalise, pipeline, profiles, reports, sketches, star
 from starloom.streaming import jobs as streaming
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``*_job(spark, folder)`` function, by job name."""
     found = {}
-    for module in (normalise, profiles, pipeline, star, reports, journeys, identity, imputation, sketches, streaming):
+    for module in (normalise, profiles, pipeline, star, reports, journeys, audiences, identity, imputation, sketches, streaming):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 found[attr[: -len("_job")]] = getattr(module, attr)
