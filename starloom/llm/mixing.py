@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.session import work_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, the unit in which targets are rounded.
 BLOCK = 16
@@ -83,6 +85,7 @@ def mix_sources(
     taken in part, from its beginning. The same rows and seed give the same mix. Existing columns named
     like the new ones are replaced.
     """
+    work_dir(docs.sparkSession)
     docs = docs.drop("size", "source_size", "target", "taken")
     shards = math.isqrt(docs.count()) + 1
     order = F.xxhash64(F.lit(seed), id_col, text_col)
@@ -91,7 +94,7 @@ def mix_sources(
         "_source": F.coalesce(F.concat(F.lit("="), source_col), F.lit("")),  # joins on it match nulls too
         "_order": order, "_shard": F.pmod(order, F.lit(shards)),
     })
-    by_shard = sized.groupBy("_source", "_shard").agg(F.first(source_col).alias("source"), F.sum("size").alias("_shard_size"))
+    by_shard = sized.groupBy("_source", "_shard").agg(F.first(source_col).alias("source"), F.sum("size").alias("_shard_size")).checkpoint()
     sources = source_targets(
         by_shard.groupBy("_source").agg(F.first("source").alias("source"), F.sum("_shard_size").alias("source_size")).drop("_source"),
         weights, share, most,
