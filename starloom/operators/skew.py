@@ -72,3 +72,45 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("_prior") + F.col("_local")).cast("long").alias(out),
     )
+
+
+def with_previous(bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the row before in its group, NULL for a group's first row.
+
+    ``bucketed`` comes from :func:`range_buckets` with the same ``keys`` (never NULL here) and ``order``, which is
+    ascending with NULLs first. The first row of a bucket gets the last value of the group's bucket before it.
+    """
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    last = bucketed.groupBy(*keys, BUCKET).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = last.select(*keys, BUCKET, F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carried"))
+    return (
+        bucketed.withColumn(out, F.lag(value).over(inside)).join(carried, [*keys, BUCKET])
+        .withColumn(out, F.coalesce(out, "_carried")).drop("_carried")
+    )
+
+
+def with_running_total(bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the group up to and including this one.
+
+    Takes the same input as :func:`with_previous`.
+    """
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_total"))
+    carried = totals.select(*keys, BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    return (
+        bucketed.withColumn(out, F.sum(value).over(inside)).join(carried, [*keys, BUCKET])
+        .withColumn(out, F.col(out) + F.col("_carried")).drop("_carried")
+    )
+
+
+def join_shared(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = 1000) -> DataFrame:
+    """Inner join on ``key`` for small tables in which one value may be shared by very many rows of both.
+
+    Such a value gives the product of its rows, which adaptive execution does not foresee from the size of the
+    input. Its left rows are dealt over one part per ``rows_per_task`` of them, and its right rows go to each part.
+    """
+    parts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias("_parts"))
+    dealt = left.join(parts, key).withColumn("_part", F.pmod(F.xxhash64(*left.columns), "_parts").cast("int")).drop("_parts")
+    copied = right.join(parts, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    return dealt.join(copied, [key, "_part"]).drop("_part")

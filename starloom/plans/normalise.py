@@ -31,6 +31,7 @@ from starloom.functions import (
 )
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
 from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
+from starloom.session import fresh_path
 from starloom.sources.tables import Layer, read_source
 
 
@@ -148,8 +149,7 @@ def load_geo_location(stg: DataFrame, web_activity: DataFrame) -> DataFrame:
     """Attach each visit's place to the activity ids of the visits it re-matches.
 
     Staged rows and visits are matched on (consumer, device, parsed minute), all non-NULL; k staged
-    rows sharing those give k*k locations, as the matching is by value and not by row. The join is
-    skew-safe: a (consumer, device, minute) holding a huge number of rows is salted.
+    rows sharing those give k*k locations, as the matching is by value and not by row.
     """
     t = _t(stg, "GEOPOSTALCODE")
     s = stg.select(
@@ -181,6 +181,18 @@ LOADERS = {
 }
 
 
+# Columns that describe a visit rather than the visitor.
+VISIT_COLUMNS = ["DATETIME", "DOMAIN", "PAGE", "QUERY", "IPADDRESS", "PAGELEVELCATEGORY1", "PAGELEVELCATEGORY2",
+                 "GEOCITY", "GEOPOSTALCODE", "GEOLAT", "GEOLONG"]
+
+
+def distinct_profiles(stg: DataFrame) -> DataFrame:
+    """Every profile once, stored. It repeats on each visit, and all profile tables hold distinct rows only."""
+    path = fresh_path(stg.sparkSession, "profiles")
+    stg.drop(*VISIT_COLUMNS).distinct().write.parquet(path)
+    return stg.sparkSession.read.parquet(path)
+
+
 def write_normalised_layer(stg: DataFrame, layer: Layer) -> list[str]:
     """Write all eight normalised tables from staged rows, parents first; returns the table names.
 
@@ -188,9 +200,13 @@ def write_normalised_layer(stg: DataFrame, layer: Layer) -> list[str]:
     locations point at are the stored ones.
     """
     spark = stg.sparkSession
-    tasks = {name: (lambda fn=fn, table=table: layer.write(fn(stg), table)) for name, (fn, table) in LOADERS.items()}
-    tasks["web_activity"] = lambda: layer.write(load_web_activity(stg), schemas.WEB_ACTIVITY)
-    run_concurrently(tasks)
+    stored = run_concurrently({
+        "profiles": lambda: distinct_profiles(stg),
+        "web_activity": lambda: layer.write(load_web_activity(stg), schemas.WEB_ACTIVITY),
+    })
+    run_concurrently({
+        name: (lambda fn=fn, table=table: layer.write(fn(stored["profiles"]), table)) for name, (fn, table) in LOADERS.items()
+    })
     layer.write(load_geo_location(stg, layer.read(spark, "web_activity")), schemas.GEO_LOCATION)
     return [t.name for t in schemas.NORMALISED_TABLES]
 

@@ -9,22 +9,22 @@ repeated once per consumer version, per consumer-dimension row sharing its e-mai
 re-attached to it, per geography row of its (city, postal code) and per property version; visits
 whose consumer, e-mail, location, geography or source finds no match are dropped. The joins on
 consumer id and on place are where hot keys live (a crawler identity, a popular city); adaptive
-execution splits their partitions. The visit rank is computed with the skew-safe
-:func:`starloom.operators.skew.rank_within_groups` after the joins, so it numbers fact rows.
+execution splits their partitions. Ids and visit ranks are worked out before the fact is multiplied
+(:func:`fact_rows`).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import date_key, day_of_week, to_double, yes_no
 from starloom.operators.audits import declared_key
-from starloom.operators.keys import ordered_dense_keys, with_unique_ids
-from starloom.operators.skew import rank_within_groups
+from starloom.operators.keys import ordered_dense_keys
+from starloom.operators.skew import BUCKET, join_shared, range_buckets
 from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_table
 
@@ -112,65 +112,62 @@ def dense_surrogate_keys(web_activity: DataFrame) -> DataFrame:
     return ordered_dense_keys(pairs, "source_key", ["domain", "category"])
 
 
-def fact_joined(
-    web_activity: DataFrame,
-    consumers: DataFrame,
-    dim_consumer_df: DataFrame,
-    geo_location: DataFrame,
-    dim_geography_df: DataFrame,
-    dim_source_df: DataFrame,
-    properties: DataFrame,
+def placed_visits(
+    web_activity: DataFrame, geo_location: DataFrame, dim_geography_df: DataFrame, dim_source_df: DataFrame
 ) -> DataFrame:
-    """Fact rows before ranking and ids: (agrid20, Consumer_ID, Geo_ID, Source_ID, price, time)."""
-    w = web_activity.where(
-        F.col("agrid20").isNotNull() & F.col("domain").isNotNull() & F.col("page_level_cat1").isNotNull()
-    ).select("activity_id", "agrid20", "domain", "page_level_cat1", "activity_timestamp")
-    sources = dim_source_df.select(
-        F.col("Domain").alias("domain"), F.col("Category").alias("page_level_cat1"), "Source_ID"
-    ).where(F.col("domain").isNotNull() & F.col("page_level_cat1").isNotNull())
-    with_source = w.join(sources, ["domain", "page_level_cat1"])
-
-    geo = geo_location.where(F.col("geo_city").isNotNull() & F.col("geo_postal_code").isNotNull()).select(
-        "activity_id", F.col("geo_id").alias("_location_id"), "geo_city", "geo_postal_code"
+    """A row for every visit, location of it and geography row of that place, with the source's key."""
+    visits = web_activity.dropna(subset=["agrid20", "domain", "page_level_cat1"]).select(
+        "activity_id", "agrid20", "domain", "page_level_cat1", "activity_timestamp"
     )
-    located = with_source.join(geo, "activity_id")
-    places = dim_geography_df.select(
-        F.col("City").alias("geo_city"), F.col("Zip").alias("geo_postal_code"), "Geo_ID"
-    ).where(F.col("geo_city").isNotNull() & F.col("geo_postal_code").isNotNull())
-    placed = located.join(places, ["geo_city", "geo_postal_code"])
-
-    # Consumer side, one row per (consumer version, consumer-dimension row, property version or none).
-    cons = consumers.where(F.col("agrid20").isNotNull() & F.col("email").isNotNull()).select("agrid20", "email")
-    by_mail = dim_consumer_df.where(F.col("Email").isNotNull()).select(F.col("Email").alias("email"), "Consumer_ID")
-    props = properties.where(F.col("agrid20").isNotNull()).select("agrid20", "purchase_price")
-    consumer_side = cons.join(by_mail, "email").select("agrid20", "Consumer_ID").join(props, "agrid20", "left")
-
-    joined = placed.select("activity_id", "_location_id", "agrid20", "Geo_ID", "Source_ID", "activity_timestamp").join(consumer_side, ["agrid20"])
-    return joined.select(
-        "agrid20",
-        "Consumer_ID",
-        "Geo_ID",
-        "Source_ID",
-        to_double(F.col("purchase_price")).alias("Purchase_Price"),
-        F.col("activity_timestamp").alias("Visit_Timestamp"),
+    sources = dim_source_df.select(F.col("Domain").alias("domain"), F.col("Category").alias("page_level_cat1"), "Source_ID")
+    locations = geo_location.select("activity_id", F.col("geo_id").alias("location_id"), "geo_city", "geo_postal_code")
+    places = dim_geography_df.select(F.col("City").alias("geo_city"), F.col("Zip").alias("geo_postal_code"), "Geo_ID")
+    return (
+        visits.join(sources, ["domain", "page_level_cat1"]).join(locations, "activity_id")
+        .join(places, ["geo_city", "geo_postal_code"])
+        .select("agrid20", "activity_timestamp", "activity_id", "location_id", "Geo_ID", "Source_ID")
     )
 
 
-def rank_fact_rows(joined: DataFrame) -> DataFrame:
-    """Give every fact row a ``Fact_ID`` and rank each consumer's rows by time (NULL times last).
+def numbered_profiles(consumers: DataFrame, dim_consumer_df: DataFrame, properties: DataFrame) -> DataFrame:
+    """The consumer rows that each visit of a consumer is repeated for, numbered 1, 2, ... per consumer.
 
-    Equal times are ordered by ``Fact_ID``. Because that makes every sort key unique, the range
-    buckets behind the rank can split even a mass of otherwise identical rows of one consumer.
-    All input columns are kept.
+    There is one per consumer version, consumer-dimension row with its e-mail and property version (or none).
     """
-    with_ids = with_unique_ids(joined, "Fact_ID")
-    order = [F.col("Visit_Timestamp").asc_nulls_last(), F.col("Fact_ID").asc()]
-    return rank_within_groups(with_ids, ["agrid20"], order, "User_Visit_Rank")
+    versions = consumers.dropna(subset=["agrid20", "email"]).select("agrid20", "email")
+    by_mail = dim_consumer_df.select(F.col("Email").alias("email"), "Consumer_ID")
+    prices = properties.select("agrid20", to_double(F.col("purchase_price")).alias("Purchase_Price"))
+    rows = join_shared(versions, by_mail, "email").select("agrid20", "Consumer_ID").join(prices, "agrid20", "left")
+    number = F.row_number().over(Window.partitionBy("agrid20").orderBy("Consumer_ID", "Purchase_Price"))
+    return rows.withColumn("_number", number)
 
 
-def fact_marketing(joined: DataFrame) -> DataFrame:
-    """The fact table's columns of :func:`rank_fact_rows` (the consumer id is not kept)."""
-    return rank_fact_rows(joined).select(*[c for c, _ in schemas.FACT_MARKETING.columns])
+def fact_rows(placed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The fact with the consumer id: every placed visit with every profile row of its consumer.
+
+    ``Fact_ID`` counts 1..N by consumer and time (NULL times last), and ``User_Visit_Rank`` starts again at 1 for
+    each consumer. Both follow from the number of rows that earlier visits will have, so only the placed visits are
+    put in order. The fact itself, which may be many times larger, is neither sorted nor shuffled after the join.
+    """
+    order = [F.col("activity_timestamp").asc_nulls_last(), F.col("activity_id"), F.col("location_id"), F.col("Geo_ID")]
+    copies = profiles.groupBy("agrid20").agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = range_buckets(placed.join(copies, "agrid20"), ["agrid20"], order)
+    upto = Window.partitionBy(BUCKET).orderBy("agrid20", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    offsets = ordered.groupBy(BUCKET).agg(F.sum("_copies").alias("_n")).select(
+        BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    counted = ordered.withColumn("_upto", F.sum("_copies").over(upto)).join(F.broadcast(offsets), BUCKET).withColumn(
+        "_before", F.col("_offset") + F.col("_upto") - F.col("_copies")
+    )
+    first = counted.groupBy("agrid20").agg(F.min("_before").alias("_first"))
+    return counted.join(profiles.join(first, "agrid20"), "agrid20").select(
+        "agrid20",
+        (F.col("_before") + F.col("_number")).alias("Fact_ID"),
+        "Consumer_ID", "Geo_ID", "Source_ID", "Purchase_Price",
+        F.col("activity_timestamp").alias("Visit_Timestamp"),
+        (F.col("_before") - F.col("_first") + F.col("_number")).alias("User_Visit_Rank"),
+    )
 
 
 # --- writing the star ---------------------------------------------------------------------------
@@ -194,16 +191,11 @@ def write_dimensions(spark: SparkSession, src: Layer, out: Layer) -> dict[str, D
 def write_star(spark: SparkSession, src: Layer, out: Layer) -> list[str]:
     """Write the dimensions, then the fact whose keys point at them; returns the table names."""
     dims = write_dimensions(spark, src, out)
-    joined = fact_joined(
-        src.read(spark, "web_activity"),
-        src.read(spark, "consumers"),
-        dims["dim_consumer"],
-        src.read(spark, "geo_location"),
-        dims["dim_geography"],
-        dims["dim_source"],
-        src.read(spark, "properties"),
+    placed = placed_visits(
+        src.read(spark, "web_activity"), src.read(spark, "geo_location"), dims["dim_geography"], dims["dim_source"]
     )
-    out.write(fact_marketing(joined), schemas.FACT_MARKETING)
+    profiles = numbered_profiles(src.read(spark, "consumers"), dims["dim_consumer"], src.read(spark, "properties"))
+    out.write(fact_rows(placed, profiles), schemas.FACT_MARKETING)
     return [t.name for t in schemas.STAR_TABLES]
 
 

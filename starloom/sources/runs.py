@@ -41,6 +41,12 @@ def files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def new_run_folder(root: str) -> str:
     """A fresh, time-ordered folder name for one run under ``root``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -55,14 +61,7 @@ def mark_complete(spark: SparkSession, run_folder: str) -> None:
 
 def latest_complete(spark: SparkSession, root: str) -> str | None:
     """The newest complete run folder under ``root``, or None."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
+    for name in sorted(folders(spark, root), reverse=True):
         if name.startswith(RUN_PREFIX) and exists(spark, f"{root.rstrip('/')}/{name}/{COMPLETE_MARKER}"):
             return f"{root.rstrip('/')}/{name}"
     return None

@@ -115,7 +115,7 @@ def read_ingested_visits(spark: SparkSession, sink: str) -> DataFrame:
 # --- running counts -----------------------------------------------------------------------------
 
 def start_complete_table(result: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Keep a small aggregate table current: each micro-batch writes the complete result to its own
+    """Keep an aggregated table current: each micro-batch writes the complete result to its own
     folder; readers take the folder of the latest micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -126,10 +126,9 @@ def start_complete_table(result: DataFrame, paths: StreamPaths, available_now: b
 
 
 def read_latest_complete(spark: SparkSession, sink: str) -> DataFrame:
-    """The complete result written by the latest micro-batch."""
-    everything = spark.read.parquet(sink)
-    latest = everything.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return everything.join(latest, BATCH_COLUMN).drop(BATCH_COLUMN)
+    """The complete result written by the latest micro-batch; no other folder is opened."""
+    batches = [int(name.split("=")[1]) for name in runs.folders(spark, sink) if name.startswith(f"{BATCH_COLUMN}=")]
+    return spark.read.parquet(_batch_folder(sink, max(batches)))
 
 
 def monthly_visit_counts(source: DataFrame) -> DataFrame:
@@ -211,22 +210,8 @@ def profile_updates(source: DataFrame) -> DataFrame:
 
 
 def start_profile_upsert(source: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's updated profiles to its own folder (update mode)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _publish_batch(batch, paths.sink, batch_id)
-
-    writer = profile_updates(source).writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", paths.checkpoint
-    )
-    return _run(writer, available_now)
-
-
-def read_profiles(spark: SparkSession, sink: str) -> DataFrame:
-    """The profile table: for each id, its row from the latest micro-batch that updated it."""
-    updates = spark.read.parquet(sink)
-    latest = updates.groupBy("agrid20").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return updates.join(latest, ["agrid20", BATCH_COLUMN]).select("agrid20", "first_name", "last_name", "email", "last_seen")
+    """Keep the profile table current: every micro-batch stores one row per consumer id."""
+    return start_complete_table(profile_updates(source), paths, available_now)
 
 
 # --- jobs: run each stream over the data in sf_dir until everything has arrived -------------------
@@ -270,7 +255,7 @@ def stream_hourly_visits_watermark_job(spark: SparkSession, sf_dir: str) -> Data
 def stream_consumer_profile_upsert_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = paths_for(spark, sf_dir, "profile_upsert")
     start_profile_upsert(source_stream(spark, _source_path(sf_dir)), paths).awaitTermination()
-    return read_profiles(spark, paths.sink)
+    return read_latest_complete(spark, paths.sink)
 
 
 # --- DuckDB statements of the final results -----------------------------------------------------

@@ -1,5 +1,5 @@
 """Star schema: dimensions and keys against DuckDB, the fact's multiset and rank laws, star reports,
-and the same fact built with hot-key salting forced on."""
+and the same fact built without broadcasts."""
 
 from __future__ import annotations
 
@@ -37,22 +37,20 @@ def _check_fact(fact, duck):
     got = rows_of(fact.select("Consumer_ID", "Geo_ID", "Source_ID", "Purchase_Price", "Visit_Timestamp"))
     assert got == want
     assert fact.select("Fact_ID").distinct().count() == fact.count()
-    assert fact.where(F.col("Fact_ID") < 1).count() == 0
+    assert tuple(fact.agg(F.min("Fact_ID"), F.max("Fact_ID")).first()) == (1, len(want))
 
 
 def test_fact_rows_and_ranks(spark, sf, duck):
     fact = S.build_fact_marketing_job(spark, sf)
     _check_fact(fact, duck)
     # ranks: per consumer id a permutation of 1..n that never decreases with time
-    joined = S.fact_joined(
-        *(read_table(spark, sf, t) for t in ("web_activity", "consumers")),
-        S.dim_consumer(*(read_table(spark, sf, t) for t in ("consumers", "demographics", "interests"))),
-        read_table(spark, sf, "geo_location"),
-        S.dim_geography(*(read_table(spark, sf, t) for t in ("geo_location", "web_activity", "addresses"))),
-        S.dim_source(read_table(spark, sf, "web_activity")),
-        read_table(spark, sf, "properties"),
+    consumers, visits, places = (read_table(spark, sf, t) for t in ("consumers", "web_activity", "geo_location"))
+    placed = S.placed_visits(
+        visits, places, S.dim_geography(places, visits, read_table(spark, sf, "addresses")), S.dim_source(visits)
     )
-    ranked = S.rank_fact_rows(joined).select(F.col("agrid20").alias("_agrid"), "User_Visit_Rank", "Visit_Timestamp")
+    dimension = S.dim_consumer(consumers, *(read_table(spark, sf, t) for t in ("demographics", "interests")))
+    profiles = S.numbered_profiles(consumers, dimension, read_table(spark, sf, "properties"))
+    ranked = S.fact_rows(placed, profiles).select(F.col("agrid20").alias("_agrid"), "User_Visit_Rank", "Visit_Timestamp").cache()
     stats = ranked.groupBy("_agrid").agg(F.count("*").alias("n"), F.min("User_Visit_Rank").alias("lo"),
                                          F.max("User_Visit_Rank").alias("hi"),
                                          F.countDistinct("User_Visit_Rank").alias("d"))
@@ -84,3 +82,20 @@ def test_rank_within_groups_matches_window(spark):
     got = skew.rank_within_groups(df.repartition(7), ["k"], order, "r")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_rows_of_a_shared_key_are_joined_in_several_tasks(spark):
+    # made-up rows: one e-mail that 500 rows share, one that a single row has, and one without a match
+    left = spark.createDataFrame([("shared", i) for i in range(500)] + [("own", 1), ("lone", 2)], "mail string, a int")
+    right = spark.createDataFrame([("shared", i) for i in range(20)] + [("own", 7)] * 2, "mail string, b int")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = skew.join_shared(left, right, "mail", rows_per_task=50)
+        assert rows_of(got.select("mail", "a", "b")) == rows_of(left.join(right, "mail"))
+        assert got.where("mail = 'shared'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)

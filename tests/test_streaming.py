@@ -81,7 +81,8 @@ def test_source_dedup_survives_restart(spark, small, arrivals):
 
 def test_profile_upsert_survives_restart(spark, small, arrivals):
     paths = _run_twice(spark, arrivals, "profile", S.start_profile_upsert)
-    got = S.read_profiles(spark, paths.sink)
+    got = S.read_latest_complete(spark, paths.sink)
+    assert len({f.rsplit("/", 2)[1] for f in got.inputFiles()}) == 1
     con = duck_for(small)
     assert_same_rows(got.select("agrid20", "last_seen"), con, f"""
         SELECT AGRID20, max({N.VISIT_TIME_SQL.format(c='DATETIME')}) FROM auto_marketing
