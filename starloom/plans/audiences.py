@@ -1,10 +1,12 @@
-"""Who comes back, whom domains share, and which late visits a live count would miss."""
+"""Who comes back, whom domains share, how large each audience is, and which late visits a live count would miss."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions import month_start, parse_visit_time
+from starloom.plans.normalise import VISIT_TIME_SQL
 from starloom.sources.tables import read_table
 
 
@@ -68,6 +70,23 @@ def late_rows_dropped_by_watermark(web_activity: DataFrame, visit_arrivals: Data
     )
 
 
+def marketing_cube(source: DataFrame) -> DataFrame:
+    """Visits and distinct consumers by month, home state, income code and page category, with all subtotals.
+
+    ``grouped_by`` names the columns that a row is grouped by, which tells a subtotal from a missing value.
+    Visits are counted per consumer first, so that the subtotals multiply those counts and not the visits.
+    """
+    axes = ["month", "state", "income_code", "category"]
+    visits = source.select(
+        month_start(parse_visit_time(F.col("DATETIME"))).alias("month"), F.col("STATE").alias("state"),
+        F.col("DEMO_ESTIMATEDINCOMECODE").alias("income_code"), F.col("PAGELEVELCATEGORY1").alias("category"), "AGRID20",
+    ).groupBy(*axes, "AGRID20").agg(F.count(F.lit(1)).alias("visits"))
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in axes])
+    return visits.cube(*axes).agg(
+        grouped_by.alias("grouped_by"), F.sum("visits").alias("visits"), F.count_distinct("AGRID20").alias("consumers")
+    ).select("grouped_by", *axes, "visits", "consumers")
+
+
 def visitor_retention_cohorts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return visitor_retention_cohorts(read_table(spark, sf_dir, "web_activity"))
 
@@ -80,6 +99,10 @@ def late_rows_dropped_by_watermark_job(spark: SparkSession, sf_dir: str) -> Data
     return late_rows_dropped_by_watermark(*(read_table(spark, sf_dir, t) for t in ("web_activity", "visit_arrivals")))
 
 
+def marketing_cube_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return marketing_cube(read_table(spark, sf_dir, "auto_marketing"))
+
+
 # --- DuckDB statements of the same results ------------------------------------------------------
 
 VISITOR_RETENTION_COHORTS_SQL = """
@@ -107,3 +130,13 @@ SELECT activity_id, t AS activity_timestamp, date_trunc('hour', t) AS hour_start
        CAST(floor(date_diff('second', t, arrived_at) / 60.0) AS BIGINT) AS lateness_minutes
 FROM w WHERE date_trunc('hour', t) + INTERVAL 1 HOUR <= latest - INTERVAL 7 DAY
 """
+
+MARKETING_CUBE_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(state) = 0 THEN 'state' END,
+                 CASE WHEN grouping(income_code) = 0 THEN 'income_code' END,
+                 CASE WHEN grouping(category) = 0 THEN 'category' END) AS grouped_by,
+       month, state, income_code, category, count(*) AS visits, count(DISTINCT AGRID20) AS consumers
+FROM (SELECT CAST(date_trunc('month', {VISIT_TIME_SQL.format(c="DATETIME")}) AS TIMESTAMP) AS month, STATE AS state,
+             DEMO_ESTIMATEDINCOMECODE AS income_code, PAGELEVELCATEGORY1 AS category, AGRID20 FROM auto_marketing)
+GROUP BY CUBE (month, state, income_code, category)
+"""

@@ -77,24 +77,24 @@ def append_visits(existing: DataFrame, source: DataFrame, table_path: str, batch
     those of ``existing`` and of every batch.
     """
     spark = source.sparkSession
-    final = _batch_path(table_path, batch)
+    final = batch_path(table_path, batch)
     if not runs.exists(spark, final):
         ids = existing.select("activity_id")
         if runs.exists(spark, table_path):
             ids = ids.unionByName(spark.read.schema(schemas.WEB_ACTIVITY.schema).parquet(f"{table_path}/{BATCH_COLUMN}=*").select("activity_id"))
         max_id = ids.agg(F.max("activity_id")).first()[0] or 0
         new_rows = with_dense_ids(visit_rows(select_source_columns(source)), "activity_id", start=max_id + 1)
-        _publish_batch(spark, conform(new_rows, schemas.WEB_ACTIVITY), table_path, batch)
-    return spark.read.parquet(table_path).where(F.col(BATCH_COLUMN) == F.lit(batch)).drop(BATCH_COLUMN)
+        publish_batch(conform(new_rows, schemas.WEB_ACTIVITY), final)
+    return spark.read.parquet(final)
 
 
-def _batch_path(table_path: str, batch: str) -> str:
+def batch_path(table_path: str, batch: str) -> str:
     return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch}"
 
 
-def _publish_batch(spark: SparkSession, rows: DataFrame, table_path: str, batch: str) -> None:
-    """Write ``rows`` as partition ``batch`` of the table unless that partition already exists."""
-    final = _batch_path(table_path, batch)
+def publish_batch(rows: DataFrame, final: str) -> None:
+    """Write ``rows`` as the folder ``final`` unless it is already there."""
+    spark = rows.sparkSession
     if runs.exists(spark, final):
         return
     attempt = runs.attempt_folder(final)

@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows
     (A.visitor_retention_cohorts_job, A.VISITOR_RETENTION_COHORTS_SQL),
     (A.domain_audience_overlap_job, A.DOMAIN_AUDIENCE_OVERLAP_SQL),
     (A.late_rows_dropped_by_watermark_job, A.LATE_ROWS_DROPPED_BY_WATERMARK_SQL),
+    (A.marketing_cube_job, A.MARKETING_CUBE_SQL),
 ])
 def test_matches_sql(spark, sf, duck, job, sql):
     out = job(spark, sf)
