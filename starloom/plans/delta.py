@@ -65,9 +65,8 @@ def add_snapshot(source: DataFrame, layer: GrowingLayer) -> DataFrame:
         typed = rows.select(*[F.col(c).cast(t).alias(c) for c, t in table.columns if c != table.surrogate_key])
         return lambda before: typed.subtract(before.select(*typed.columns))
 
-    profiles = normalise.distinct_profiles(source)
     added = run_concurrently({
-        name: (lambda name=name, load=load: layer.add(name, unseen(name, load(profiles)))) for name, load in PROFILE_LOADS.items()
+        name: (lambda name=name, load=load: layer.add(name, unseen(name, load(source)))) for name, load in PROFILE_LOADS.items()
     })
     visits = added["web_activity"] = layer.add("web_activity", lambda _: normalise.visit_rows(source))
     added["geo_location"] = layer.add("geo_location", lambda _: normalise.load_geo_location(source, visits).drop("geo_id"))
