@@ -7,7 +7,7 @@ roughly halves long label chains. Rounds repeat until no label changes, so compo
 transitively to the end; the final label is the smallest node of the component.
 
 Every step is a grouped minimum (partial aggregation collapses a token shared by very many nodes
-before the shuffle) or a join made skew-safe with salting. The label table is checkpointed to the
+before the shuffle) or a plain join, whose large partitions Spark splits. The label table is checkpointed to the
 shared checkpoint folder after each round, which keeps the plan short and lets a lost executor
 recompute only the last round.
 """
