@@ -66,11 +66,12 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, most: flo
         F.sum("_weight").over(full.rowsBetween(0, Window.unboundedFollowing)).alias("_open"),
         (share * F.sum("source_size").over(every)).alias("_budget"),
     )
-    # The level is what a weight of 1 gets once all smaller limits are reached.
+    # The level is what a weight of 1 gets once all smaller limits are reached. Later rows count larger limits as
+    # reached too, which leaves less, so the highest level is the right one.
     level = (F.col("_budget") - F.col("_before")) / F.col("_open")
     return ranked.withColumn("_level", F.when(level <= F.col("_ratio"), level)).select(
         "source", "source_size",
-        F.least("_limit", F.coalesce(F.min("_level").over(every) * F.col("_weight"), "_limit")).alias("target"),
+        F.least("_limit", F.coalesce(F.max("_level").over(every) * F.col("_weight"), "_limit")).alias("target"),
     )
 
 

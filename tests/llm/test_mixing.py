@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from starloom.llm.mixing import apportion, mix_sources, take_words
+from starloom.llm.mixing import apportion, mix_sources, source_targets, take_words
 from tests.llm.rows import ODD_TEXTS, documents, words
 
 
@@ -38,6 +38,14 @@ def expected_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
     return target
 
 
+def test_targets_use_the_whole_budget(spark):
+    for sizes in ({"a": 100, "b": 100, "c": 100}, {"a": 5, "b": 900, "c": 40, "d": 300}, {"a": 7}, {"a": 1000, "b": 10, "c": 10}):
+        rows = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), [3, 1, 2], 1.5, 2).collect()
+        want = expected_targets(sizes)
+        assert all(math.isclose(r.target, want[r.source], rel_tol=1e-9) for r in rows), (rows, want)
+        assert math.isclose(sum(r.target for r in rows), 1.5 * sum(sizes.values()))
+
+
 def test_targets_and_taken_words(spark):
     texts = [(i, " ".join(words(i, 20 + i % 300))) for i in range(900)] + [(900 + i, t) for i, t in enumerate(ODD_TEXTS)]
     texts += [(None, "no id here"), (5, "a repeated id")]
