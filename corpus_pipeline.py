@@ -35,8 +35,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights; repeats are rows of their own."""
-    return _like(docs, mixing.take_words(mixing.mix_sources(docs, [3, 1, 2])))
+    """Repeat or leave out whole documents until the sources have their weights; repeats are rows of their own."""
+    return _like(docs, mixing.take_words(mixing.mix_sources(docs, [3, 1, 2], whole=True)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Sources share a token budget by weight, and none is taken more often than allowe
 out in blocks of equal size with the Sainte-Lague method: the next block always goes to the source
 with the highest quotient ``target / (2 * blocks + 1)``. The same method divides a source's blocks
 over its shards, so every shard gets an integer quota. Within a shard, documents stand in a seeded
-random order and the quota is taken from the front, starting again at the end.
+random order and the quota is taken from the front, starting again at the end. Where only whole documents
+may be taken, quotas move to the nearest end of a document and the source's next shard makes up for it.
 
 Everything is expressed with DataFrame functions. The only windows over a whole source hold one row
 per shard; shards and documents per shard both grow with the square root of the table.
@@ -75,15 +76,37 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, most: flo
     )
 
 
+def whole_quotas(cuts: DataFrame) -> DataFrame:
+    """``(_source, _shard, _move)``: the words by which quotas grow or shrink to end with a document.
+
+    ``cuts`` has a row for every shard whose quota ends within a document: the document's ``size`` and the
+    ``_part`` of it inside the quota. What a shard gets too much or too little is carried to the next one, so
+    a source is never further from its words than half of its longest document.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<struct<_shard:bigint,_move:bigint>>").alias("moves"))
+
+    def add(state: Column, cut: Column) -> Column:
+        move = F.when(2 * (cut["_part"] + state["carry"]) >= cut["size"], cut["size"]).otherwise(0) - cut["_part"]
+        return F.struct(
+            (state["carry"] - move).alias("carry"),
+            F.concat(state["moves"], F.array(F.struct(cut["_shard"].alias("_shard"), move.alias("_move")))).alias("moves"),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("_shard", "_part", "size")))
+    return cuts.groupBy("_source").agg(in_order.alias("_cuts")).select(
+        "_source", F.inline(F.aggregate("_cuts", start, add)["moves"])
+    )
+
+
 def mix_sources(
-    docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, seed: int = 7,
+    docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, seed: int = 7, whole: bool = False,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """``docs`` plus ``size`` (words), ``source_size``, ``target`` and ``taken`` (words, repeats counted).
 
     ``share`` is the size of the mix as a part of all words. No document is taken more than ``most`` times;
     a null or blank text has size 0 and is not taken. Only the last document of a shard's quota may be
-    taken in part, from its beginning. The same rows and seed give the same mix. Existing columns named
+    taken in part, from its beginning; with ``whole``, none is. The same rows and seed give the same mix. Existing columns named
     like the new ones are replaced.
     """
     work_dir(docs.sparkSession)
@@ -113,7 +136,10 @@ def mix_sources(
     end = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
     passes = F.when(F.col("_shard_size") > 0, F.floor(F.col("_words") / F.col("_shard_size"))).otherwise(0)
     rest = F.col("_words") - passes * F.col("_shard_size")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - (end - F.col("size"))))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - (end - F.col("size")))).cast("long")
+    if whole:
+        cuts = sized.join(plan, ["_source", "_shard"]).select("_source", "_shard", "size", part.alias("_part")).where("_part > 0 AND _part < size")
+        plan = plan.join(whole_quotas(cuts), ["_source", "_shard"], "left").withColumn("_words", F.col("_words") + F.coalesce("_move", F.lit(0)))
     return sized.join(plan, ["_source", "_shard"]).withColumn("taken", (passes * F.col("size") + part).cast("long")).select(
         *docs.columns, "size", "source_size", "target", "taken"
     )

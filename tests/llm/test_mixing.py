@@ -74,6 +74,15 @@ def test_targets_and_taken_words(spark):
     assert {r.source: r.n for r in counted if r.n} == {s: n for s, n in taken.items() if n}
 
 
+def test_whole_documents_come_near_the_targets(spark):
+    docs = documents(spark, {i: " ".join(words(i, 20 + i % 300)) for i in range(900)}, lambda i: "abc"[i % 7 % 3])
+    rows = mix_sources(docs, [3, 1, 2], whole=True).collect()
+    assert all(r.taken in (0, r["size"], 2 * r["size"]) for r in rows)
+    for s in "abc":
+        own = [r for r in rows if r.source == s]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 320 / 2 + 16
+
+
 def test_empty_tables_and_blank_texts(spark):
     assert mix_sources(documents(spark, {}), [3, 1, 2]).count() == 0
     rows = mix_sources(documents(spark, {1: None, 2: " "}), [3, 1, 2]).collect()

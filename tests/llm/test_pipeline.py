@@ -29,6 +29,7 @@ def test_stages_take_effect(spark, tmp_path):
     assert [i for i, t in seen["line dedup"] if LINE in t] == [219] and ids["line dedup"] == ids["toxicity"]
     assert ids["toxicity"] - ids["near dedup"] >= set(range(200, 220)) and set(range(200)) <= ids["near dedup"]
     assert ids["mixing"] <= ids["near dedup"] and len(seen["mixing"]) > len(seen["near dedup"])
+    assert set(seen["mixing"]) <= set(seen["near dedup"])  # no text is cut short
     assert sorted(map(repr, seen["encoding"])) == sorted(map(repr, seen["mixing"]))
     assert decode_pieces(docs, default_model()).where(~F.col("decoded").eqNullSafe(F.col("text"))).count() == 0
 
