@@ -1,7 +1,7 @@
 """From raw documents to a training corpus: filter, deduplicate, mix and encode.
 
 Every stage gets the whole output of the one before it, stored as Parquet, and returns documents with
-the same columns; the last one adds the encoded text.
+the same columns; the last one adds the encoded text and whether it decodes to the same text.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the pieces of every text."""
-    return pieces.encode_texts(docs, pieces.default_model())
+    """Add the pieces of every text, and whether they decode to exactly that text."""
+    encoded = pieces.encode_texts(docs, pieces.default_model(), decoded_col="decoded")
+    return encoded.withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 
 STAGES = [

@@ -31,9 +31,16 @@ def test_stages_take_effect(spark, tmp_path):
     assert ids["mixing"] <= ids["near dedup"] and len(seen["mixing"]) > len(seen["near dedup"])
     assert set(seen["mixing"]) <= set(seen["near dedup"])  # no text is cut short
     assert sorted(map(repr, seen["encoding"])) == sorted(map(repr, seen["mixing"]))
+    assert docs.where("round_trip").count() == docs.count() > 0
     assert decode_pieces(docs, default_model()).where(~F.col("decoded").eqNullSafe(F.col("text"))).count() == 0
 
 
+def test_encoding_marks_texts_that_do_not_survive(spark):
+    docs = documents(spark, {1: "plain words", 2: "a \u2581 in the text", 3: None})  # U+2581 stands for a space in pieces
+    rows = {r.doc_id: r.round_trip for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert rows == {1: True, 2: False, 3: True}
+
+
 def test_empty_tables(spark, tmp_path):
     folder = os.fspath(tmp_path)
     documents(spark, {}).write.parquet(f"{folder}/documents.parquet")
