@@ -128,9 +128,16 @@ def mix_sources(
     quotas = apportion(
         by_shard.join(seats, "_source"), ["_source"], "_shard_size", F.col("_blocks"), ["_shard"]
     )
-    plan = by_shard.join(sources.drop("_all"), "_source").join(quotas, ["_source", "_shard"], "left").select(
+    # What a shard cannot take of its blocks goes to the first shards of its source with room.
+    source = Window.partitionBy("_source")
+    room = most * F.col("_shard_size") - F.coalesce(F.col("quota"), F.lit(0)) * BLOCK
+    plan = by_shard.join(sources.drop("_all"), "_source").join(quotas, ["_source", "_shard"], "left").withColumn("_room", room).select(
+        "_source", "_shard", "_shard_size", "source_size", "target", "_room",
+        F.sum(F.greatest(-F.col("_room"), F.lit(0))).over(source).alias("_excess"),
+        F.sum(F.greatest("_room", F.lit(0))).over(source.orderBy("_shard").rowsBetween(Window.unboundedPreceding, 0)).alias("_rooms"),
+    ).select(
         "_source", "_shard", "_shard_size", "source_size", "target",
-        F.least(F.coalesce(F.col("quota"), F.lit(0)) * BLOCK, most * F.col("_shard_size")).cast("long").alias("_words"),
+        (most * F.col("_shard_size") - F.least(F.greatest("_room", F.lit(0)), F.greatest(F.col("_rooms") - F.col("_excess"), F.lit(0)))).cast("long").alias("_words"),
     )
     in_shard = Window.partitionBy("_source", "_shard").orderBy("_order", id_col, "size")
     end = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))

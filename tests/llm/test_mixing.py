@@ -74,6 +74,13 @@ def test_targets_and_taken_words(spark):
     assert {r.source: r.n for r in counted if r.n} == {s: n for s, n in taken.items() if n}
 
 
+def test_short_texts_of_a_small_source_reach_their_target(spark):
+    docs = documents(spark, {i: " ".join(words(i, 5 if i < 40 else 30)) for i in range(2500)}, lambda i: "small" if i < 40 else "large")
+    rows = [r for r in mix_sources(docs, [1]).collect() if r.source == "small"]
+    assert rows[0].target == 400 and abs(sum(r.taken for r in rows) - 400) <= 16
+    assert all(r.taken <= 2 * r["size"] for r in rows)
+
+
 def test_whole_documents_come_near_the_targets(spark):
     docs = documents(spark, {i: " ".join(words(i, 20 + i % 300)) for i in range(900)}, lambda i: "abc"[i % 7 % 3])
     rows = mix_sources(docs, [3, 1, 2], whole=True).collect()
