@@ -37,8 +37,16 @@ ALL = ""
 
 def collection_size(docs: DataFrame, text_col: str = "text") -> tuple[int, int]:
     """How many documents have a term, and how many terms all have, repeats included."""
-    n = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(TERM))
-    row = docs.select(n.alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(0))
+            for at, to in slices(offsets):
+                first = find_words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], SEPARATOR)[2]
+                yield pa.RecordBatch.from_pydict({"docs": [int((np.diff(first) > 0).sum())], "terms": [int(first[-1])]})
+
+    counts = docs.select(text_col).mapInArrow(count, "docs long, terms long")
+    row = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in counts.columns)).first()
     return row[0], row[1]
 
 
