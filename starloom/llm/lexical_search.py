@@ -95,10 +95,10 @@ def _lists(data: np.ndarray, offsets: np.ndarray, n_docs: int, n_terms: int):
     order = np.argsort(term * (1 << 20) - impacts)  # impacts stay below 2**20
     lists = np.searchsorted(term, np.arange(len(sample) + 1))
     least = 1_000_000_000 // (1000 + damping)
-    return _cut(data, starts[sample], ends[sample]), lists, row[order].astype(np.int32), impacts[order].astype(np.int32), least.astype(np.int32)
+    return cut(data, starts[sample], ends[sample]), lists, row[order].astype(np.int32), impacts[order].astype(np.int32), least.astype(np.int32)
 
 
-def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The texts between the given bytes."""
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))
     at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
