@@ -30,7 +30,7 @@ LETTER_GROUPS = ("e", "a", "i", "n", "r", "t", "s", "o", "dl", "cu", "hmg", "pbf
 #: counts differ, and texts of a hundred million letters still fit a long.
 _STEPS = [int(x) >> 28 for x in mix(np.arange(1, len(LETTER_GROUPS) + 2))]
 #: Words of an average branch in one task, and words that a leaf of the trie may hold.
-BRANCH, LEAF = 2_000, 48
+BRANCH, LEAF = 10_000, 48
 _LEAD = 0xC3  # first byte of the letters À to ÿ in UTF-8
 _NO_LETTER = np.array([not chr(b).isalpha() for b in range(128)] + [True] * 128)
 
@@ -94,7 +94,8 @@ def vectors(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def within_budget(home: np.ndarray, seekers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of ``home`` and ``seekers`` whose vectors differ by one surplus and one deficit at most.
 
-    ``home`` is sorted by its columns in turn, so a node of the trie is a range of its rows.
+    ``home`` is sorted by its columns in turn, so a node of the trie is a range of its rows. Words of ``home`` are as long
+    as the seekers or one letter longer, so at a leaf a total of two means one of each.
     """
     everyone = np.arange(len(seekers))
     stack = [(0, 0, len(home), everyone, np.zeros(len(seekers), np.int8), np.zeros(len(seekers), np.int8))]
@@ -104,10 +105,10 @@ def within_budget(home: np.ndarray, seekers: np.ndarray) -> Iterator[tuple[np.nd
             for at in range(0, len(who), 4096):
                 part = slice(at, at + 4096)
                 for to in range(low, high, LEAF):
-                    gap = home[None, to : min(to + LEAF, high), level:] - seekers[who[part], None, level:]
-                    more = surplus[part, None] + np.maximum(gap, 0).sum(2)
-                    less = deficit[part, None] + np.maximum(-gap, 0).sum(2)
-                    seeker, found = np.nonzero((more <= 1) & (less <= 1))
+                    spent = np.repeat((surplus + deficit)[part, None], min(to + LEAF, high) - to, axis=1)
+                    for a, b in zip(home[to : to + spent.shape[1], level:].T, seekers[who[part], level:].T, strict=True):
+                        spent += np.minimum(np.abs(a - b[:, None]), 3)
+                    seeker, found = np.nonzero(spent <= 2)
                     yield found + to, who[part][seeker]
             continue
         column = home[low:high, level]
@@ -122,7 +123,11 @@ def within_budget(home: np.ndarray, seekers: np.ndarray) -> Iterator[tuple[np.nd
 
 def one_letter_apart(codes: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Which pairs of different words become equal by one inserted, deleted or replaced letter."""
-    lengths = np.diff(starts)
+    # Most pairs differ at both ends, which one letter can only do in words of one letter.
+    an_end = (codes[starts[a]] == codes[starts[b]]) | (codes[starts[a + 1] - 1] == codes[starts[b + 1] - 1])
+    lengths, near = np.diff(starts), np.zeros(len(a), bool)
+    maybe = np.flatnonzero(an_end | (np.maximum(lengths[a], lengths[b]) < 2))
+    a, b = a[maybe], b[maybe]
     shorter, longer = np.minimum(lengths[a], lengths[b]), np.maximum(lengths[a], lengths[b])
     common = np.zeros(len(a), np.int64)
     for first_a, first_b, step in ((starts[a], starts[b], 1), (starts[a + 1] - 1, starts[b + 1] - 1, -1)):
@@ -132,7 +137,8 @@ def one_letter_apart(codes: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np
             common[live] += 1
             at += 1
             live = live[shorter[live] > at]
-    return common >= longer - 1
+    near[maybe] = common >= longer - 1
+    return near
 
 
 def near_words(words: DataFrame, n_words: int) -> DataFrame:
