@@ -22,14 +22,14 @@ from hashlib import sha1
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.session import fresh_path
+from starloom.session import fresh_path, work_dir
 from starloom.sources import runs
 
 #: Compressed bytes of a file, and the number of parts of the id range whose bytes are counted.
-FILE_BYTES, BUCKETS = 1 << 30, 1 << 16
+FILE_BYTES, BUCKETS = 1 << 30, 1 << 14
 #: Ranges number about the square root of the pages' size in these units.
 RANGE_UNIT = 1 << 18
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,11 +53,10 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", mtime=0)
 
 
-def page_record(page: dict, date: str) -> bytes:
-    """A response record, or a revisit record without the content if the page repeats another one's."""
-    payload, first = page["payload"], page["first"]
+def page_record(page: dict, first: dict | None, date: str) -> bytes:
+    """A response record, or a revisit record without the content if that is the content of the page ``first``."""
+    payload, repeats = page["payload"], first is not None
     url = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", page["url"] or "") or None
-    repeats = first is not None and first["id"] != page["id"]
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     return _record({
         "WARC-Type": "revisit" if repeats else "response",
@@ -70,8 +69,8 @@ def page_record(page: dict, date: str) -> bytes:
     }, head if repeats else head + payload)
 
 
-def _ranges(pages: DataFrame) -> tuple[DataFrame, int]:
-    """``pages`` with the number of the range each belongs to, and the number of ranges.
+def _ranges(pages: DataFrame) -> tuple[DataFrame, Column, int]:
+    """A table of id buckets with the ranges that each belongs to, a page's bucket, and the number of ranges.
 
     Ids are counted in buckets of equal width. A bucket with more bytes than a range is split by url and content.
     """
@@ -81,12 +80,9 @@ def _ranges(pages: DataFrame) -> tuple[DataFrame, int]:
     ranges = math.isqrt(total // RANGE_UNIT) + 1
     share = total / ranges + 1
     before = F.sum("size").over(Window.orderBy("bucket")) - F.col("size")
-    sizes = pages.groupBy(bucket.alias("bucket")).agg(F.sum("size").alias("size")).select(
+    return pages.groupBy(bucket.alias("bucket")).agg(F.sum("size").alias("size")).select(
         "bucket", F.floor(before / share).alias("from"), F.ceil(F.col("size") / share).alias("parts")
-    )
-    # At most one row for each of the buckets.
-    dealt = pages.withColumn("bucket", bucket).join(F.broadcast(sizes), "bucket")
-    return dealt.withColumn("range", F.col("from") + F.pmod(F.xxhash64("url", "digest"), "parts")), ranges
+    ), bucket, ranges
 
 
 def write_warc(
@@ -104,20 +100,31 @@ def write_warc(
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), (F.octet_length("payload") + 1).cast("long").alias("size")
     )
+    work_dir(spark)
+    brief = rows.drop("payload").checkpoint()
     first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "url"))
-    repeated = rows.where(F.col("size") > min_bytes).groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    dealt, ranges = _ranges(rows)
-    ordered = dealt.join(repeated, "digest", "left").repartition(ranges, "range").sortWithinPartitions("range", "id", "url", "digest")
+    repeated = brief.where(F.col("size") > min_bytes).groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeats = brief.join(repeated, "digest").where("NOT first.id <=> id").select("id", "url", "digest", "first").distinct()
+    buckets, bucket, ranges = _ranges(brief)
+    # What a page repeats travels as a row of its own just before it, so the content moves only once.
+    dealt = rows.drop("size").unionByName(repeats, allowMissingColumns=True).withColumn("bucket", bucket).join(
+        F.broadcast(buckets), "bucket"  # at most one row for each part of the id range
+    ).withColumn("range", F.col("from") + F.pmod(F.xxhash64("url", "digest"), "parts"))
+    ordered = dealt.repartition(ranges, "range").sortWithinPartitions("range", "id", "url", "digest", F.col("payload").isNotNull())
     attempts = f"{folder.rstrip('/')}/_attempts"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(attempts)
         own = f"{root}/{uuid.uuid4().hex}"
         store.create_dir(own)
-        file, at = None, None
+        file, at, first, repeating = None, None, None, None
         for batch in batches:
             for page in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                record = page_record(page, date)
+                key = (page["id"], page["url"], page["digest"])
+                if page["payload"] is None:
+                    first, repeating = page["first"], key
+                    continue
+                record = page_record(page, first if repeating == key else None, date)
                 if file and (page["range"] != at or file.size + len(record) > file_bytes):
                     yield file.close()
                     file = _File(store, own, at, file.number + 1, date) if page["range"] == at else None
@@ -129,7 +136,7 @@ def write_warc(
             yield file.close()
 
     written = f"{attempts}/manifest-{uuid.uuid4().hex}"
-    ordered.select("range", "id", "url", "payload", "first").mapInArrow(write, MANIFEST_COLUMNS).write.parquet(written)
+    ordered.select("range", "id", "url", "digest", "payload", "first").mapInArrow(write, MANIFEST_COLUMNS).write.parquet(written)
     _move_files(spark.read.parquet(written), folder)
     runs.publish_once(spark, written, manifest_path(folder))
     return spark.read.parquet(manifest_path(folder))

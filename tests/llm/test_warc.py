@@ -75,8 +75,8 @@ def test_damaged_content_is_noticed_and_an_empty_table_gives_no_files(spark, tmp
 
 
 def test_headers_hold_one_line_each():
-    page = {"id": 1, "url": "http://a.org/\r\nWARC-Type: x", "payload": b"", "first": None}
-    head = gzip.decompress(page_record(page, "2000-01-01T00:00:00Z")).split(b"\r\n\r\n")[0]
+    page = {"id": 1, "url": "http://a.org/\r\nWARC-Type: x", "payload": b""}
+    head = gzip.decompress(page_record(page, None, "2000-01-01T00:00:00Z")).split(b"\r\n\r\n")[0]
     assert head.count(b"WARC-Type:") == 2 and b"\r\nWARC-Type: x" not in head
 
 
