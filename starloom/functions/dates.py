@@ -18,6 +18,8 @@ VISIT_TIME_SHAPE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 # Date text formats accepted when none is given: ISO, US slashes, and day-abbreviated month-year.
 DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "d-MMM-yyyy")
+# The texts that each of them may read; the parser alone also takes signs and more digits.
+DATE_SHAPES = ("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$")
 
 # Characters removed from both ends of a value before parsing.
 _OUTER_SPACE = " \t\r\n"
@@ -48,19 +50,13 @@ def lenient_date(c: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     Month abbreviations match in any case. Impossible dates (``2019-02-30``), placeholders
     (``n/a``, ``0000-00-00``), blanks and bare years give NULL.
 
-    For the default formats the text's shape picks the one format that could read it (a ``-`` in
-    fifth place for ``yyyy-M-d``, a ``/`` for ``M/d/yyyy``, another ``-`` for ``d-MMM-yyyy``), so
-    each value is parsed once: a failed parse raises and catches an exception inside the JVM,
+    For the default formats the text's shape picks the one format that could read it, so each
+    value is parsed once at most: a failed parse raises and catches an exception inside the JVM,
     which made trying every format several times slower.
     """
     s = trim_space(c)
     if tuple(formats) == DATE_FORMATS:
-        iso, us, named = DATE_FORMATS
-        return (
-            F.when(F.substring(s, 5, 1) == "-", F.try_to_date(s, iso))
-            .when(F.instr(s, "/") > 0, F.try_to_date(s, us))
-            .when(F.instr(s, "-") > 0, F.try_to_date(s, named))
-        )
+        return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, f)) for shape, f in zip(DATE_SHAPES, formats, strict=True)])
     return F.coalesce(*[F.try_to_date(s, f) for f in formats])
 
 

@@ -109,8 +109,9 @@ def join_shared(left: DataFrame, right: DataFrame, key: str, rows_per_task: int
 
     Such a value gives the product of its rows, which adaptive execution does not foresee from the size of the
     input. Its left rows are dealt over one part per ``rows_per_task`` of them, and its right rows go to each part.
+    Both sides are shuffled by part, since a broadcast would leave the left rows of one value in one task.
     """
     parts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias("_parts"))
     dealt = left.join(parts, key).withColumn("_part", F.pmod(F.xxhash64(*left.columns), "_parts").cast("int")).drop("_parts")
     copied = right.join(parts, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
-    return dealt.join(copied, [key, "_part"]).drop("_part")
+    return dealt.join(copied.hint("merge"), [key, "_part"]).drop("_part")

@@ -16,7 +16,7 @@ from starloom import schemas
 from starloom.operators.keys import with_dense_ids
 from starloom.plans import normalise
 from starloom.plans.common import job_root, run_concurrently
-from starloom.plans.pipeline import BATCH_COLUMN, batch_path, publish_batch, snapshot_id
+from starloom.plans.pipeline import batch_path, publish_batch, published_batches, snapshot_id
 from starloom.sources import runs
 from starloom.sources.tables import Layer, conform, read_source, table_path
 
@@ -33,10 +33,9 @@ class GrowingLayer:
         """Rows of the table without those of this batch."""
         table = schemas.ALL_TABLES[name]
         rows = self.base.read(self.spark, name).select(*[F.col(c).cast(t).alias(c) for c, t in table.columns])
-        for folder in runs.folders(self.spark, f"{self.added}/{name}"):
-            if folder.startswith(f"{BATCH_COLUMN}=") and folder != f"{BATCH_COLUMN}={self.batch}":
-                rows = rows.unionByName(self.spark.read.schema(table.schema).parquet(f"{self.added}/{name}/{folder}"))
-        return rows
+        own = batch_path(f"{self.added}/{name}", self.batch)
+        earlier = [folder for folder in published_batches(self.spark, f"{self.added}/{name}") if folder != own]
+        return rows.unionByName(self.spark.read.schema(table.schema).parquet(*earlier)) if earlier else rows
 
     def add(self, name: str, new_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store ``new_rows(rows before)`` as this batch, if it is not there yet; return it as stored.

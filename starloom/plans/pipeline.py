@@ -80,8 +80,9 @@ def append_visits(existing: DataFrame, source: DataFrame, table_path: str, batch
     final = batch_path(table_path, batch)
     if not runs.exists(spark, final):
         ids = existing.select("activity_id")
-        if runs.exists(spark, table_path):
-            ids = ids.unionByName(spark.read.schema(schemas.WEB_ACTIVITY.schema).parquet(f"{table_path}/{BATCH_COLUMN}=*").select("activity_id"))
+        earlier = published_batches(spark, table_path)
+        if earlier:
+            ids = ids.unionByName(spark.read.schema(schemas.WEB_ACTIVITY.schema).parquet(*earlier).select("activity_id"))
         max_id = ids.agg(F.max("activity_id")).first()[0] or 0
         new_rows = with_dense_ids(visit_rows(select_source_columns(source)), "activity_id", start=max_id + 1)
         publish_batch(conform(new_rows, schemas.WEB_ACTIVITY), final)
@@ -92,6 +93,11 @@ def batch_path(table_path: str, batch: str) -> str:
     return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch}"
 
 
+def published_batches(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders of all batches of a table. There are none while its first batch is still being written."""
+    return [f"{table_path.rstrip('/')}/{name}" for name in runs.folders(spark, table_path) if name.startswith(f"{BATCH_COLUMN}=")]
+
+
 def publish_batch(rows: DataFrame, final: str) -> None:
     """Write ``rows`` as the folder ``final`` unless it is already there."""
     spark = rows.sparkSession

@@ -51,7 +51,8 @@ def test_rounding(spark):
 def test_dates(spark, zone):
     for text in ["2024-03-05", "03/05/2024", "05-MAR-2024", "5-mar-2024", " 2024-3-5 "]:
         assert one(spark, S.lenient_date, text, T.StringType()) == dt.date(2024, 3, 5), text
-    for text in ["2024", "n/a", "", " ", "0000-00-00", "2019-02-30", None, "2015-APR-11", "3/5/24", "05-MAR-24"]:
+    for text in ["2024", "n/a", "", " ", "0000-00-00", "2019-02-30", None, "2015-APR-11", "3/5/24", "05-MAR-24",
+                 "003/05/2024", "2024-003-05", "005-Mar-2024", "3/5/+12024", "2024-3-5 1", "+2024-3-5"]:
         assert one(spark, S.lenient_date, text, T.StringType()) is None, text
     # any format list works; the default list is dispatched on the text's shape
     assert one(spark, lambda c: S.lenient_date(c, ("d.M.yyyy",)), "5.3.2024", T.StringType()) == dt.date(2024, 3, 5)

@@ -106,6 +106,17 @@ def test_new_data_at_an_old_path_is_appended(spark, small, tmp_path):
     assert spark.read.parquet(table).count() == 350
 
 
+def test_an_append_stopped_in_its_first_run_is_completed_by_the_next(spark, small, tmp_path, monkeypatch):
+    visits, source, table = read_table(spark, small, "web_activity"), read_table(spark, small, "auto_marketing"), str(tmp_path / "visits")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(runs, "publish_once", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            E.append_visits(visits, source, table, "first")
+    last = visits.agg(F.max("activity_id")).first()[0]
+    ids = sorted(r.activity_id for r in E.append_visits(visits, source, table, "first").collect())
+    assert ids == list(range(last + 1, last + source.count() + 1))
+
+
 def test_a_failed_move_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="missing"):
         runs.publish_once(spark, str(tmp_path / "missing"), str(tmp_path / "table" / "batch=1"))
