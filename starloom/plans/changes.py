@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import flag_true, minutes_between, parse_visit_time, yes_no
+from starloom.operators.asof import with_latest
 from starloom.operators.skew import range_buckets, with_previous, with_running_total
 from starloom.plans.common import finish_run, target_layer
 from starloom.plans.normalise import VISIT_TIME_SQL
@@ -87,6 +88,25 @@ def consumer_dimension_history(source: DataFrame) -> DataFrame:
     )
 
 
+def historical_fact(source: DataFrame) -> DataFrame:
+    """One row per visit with the profile version that held at its time, and its place among the consumer's visits.
+
+    A minute in which several versions start counts for the last of them.
+    """
+    versions = consumer_dimension_history(source).groupBy("agrid20", F.col("valid_from").alias("Visit_Timestamp")).agg(
+        F.max(F.struct("version_no", "Income_Code", "MaritalStatus", "Is_Veteran")).alias("v")
+    ).select("agrid20", "Visit_Timestamp", "v.*")
+    visits = source.select(
+        F.col("AGRID20").alias("agrid20"), parse_visit_time(F.col("DATETIME")).alias("Visit_Timestamp"),
+        F.col("DOMAIN").alias("Domain"), F.col("PAGELEVELCATEGORY1").alias("Category"), F.col("GEOCITY").alias("City"),
+        F.col("STATE").alias("State"), F.col("PROP_PURCHASE_PRICE").alias("Purchase_Price"), F.lit(1).alias("visit"),
+    ).dropna(subset=["agrid20", "Visit_Timestamp"])
+    judged = with_latest(visits, versions, ["agrid20"], "Visit_Timestamp", "profile")
+    return with_running_total(judged, ["agrid20"], ["Visit_Timestamp"], "visit", "User_Visit_Rank").select(
+        "agrid20", "profile.*", "Visit_Timestamp", "Domain", "Category", "City", "State", "Purchase_Price", "User_Visit_Rank"
+    )
+
+
 def journey_category_steps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return journey_category_steps(read_table(spark, sf_dir, "web_activity"))
 
@@ -103,6 +123,14 @@ def consumer_dimension_history_job(spark: SparkSession, sf_dir: str) -> DataFram
     return written
 
 
+def build_historical_fact_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the fact of the source in ``sf_dir`` as a table and return it."""
+    out = target_layer(spark, sf_dir, "historical-fact")
+    written = out.write(historical_fact(read_table(spark, sf_dir, "auto_marketing")), name="historical_fact")
+    finish_run(spark, out)
+    return written
+
+
 # --- DuckDB statements of the same results ------------------------------------------------------
 
 JOURNEY_CATEGORY_STEPS_SQL = """
@@ -139,3 +167,14 @@ SELECT agrid20, CAST(k AS BIGINT) AS version_no, w.a AS FirstName, w.b AS LastNa
        lead(min(t)) OVER (PARTITION BY agrid20 ORDER BY k) AS valid_to, count(*) AS visits
 FROM v GROUP BY agrid20, k, w
 """
+
+# Visits of one minute can take their ranks in any order; this statement takes the order of its rows.
+HISTORICAL_FACT_SQL = f"""
+WITH h AS ({CONSUMER_DIMENSION_HISTORY_SQL}),
+s AS (SELECT *, {VISIT_TIME_SQL.format(c="DATETIME")} AS t FROM auto_marketing WHERE AGRID20 IS NOT NULL AND t IS NOT NULL),
+n AS (SELECT *, (SELECT max(version_no) FROM h WHERE h.agrid20 = s.AGRID20 AND valid_from <= t) AS k FROM s)
+SELECT h.agrid20, version_no, Income_Code, MaritalStatus, Is_Veteran, t AS Visit_Timestamp, DOMAIN AS Domain,
+       PAGELEVELCATEGORY1 AS Category, GEOCITY AS City, STATE AS State, PROP_PURCHASE_PRICE AS Purchase_Price,
+       row_number() OVER (PARTITION BY h.agrid20 ORDER BY t) AS User_Visit_Rank
+FROM n JOIN h ON h.agrid20 = n.AGRID20 AND version_no = k
+"""

@@ -53,19 +53,21 @@ class GrowingLayer:
         return self.spark.read.schema(table.schema).parquet(final)
 
 
+def add_versions(source: DataFrame, layer: GrowingLayer, name: str) -> DataFrame:
+    """Add the rows of ``source`` that the profile table ``name`` doesn't have yet; return them."""
+    table, rows = schemas.ALL_TABLES[name], PROFILE_LOADS[name](source)
+    typed = rows.select(*[F.col(c).cast(t).alias(c) for c, t in table.columns if c != table.surrogate_key])
+    return layer.add(name, lambda before: typed.subtract(before.select(*typed.columns)))
+
+
 def add_snapshot(source: DataFrame, layer: GrowingLayer) -> DataFrame:
     """Add the profile versions, visits and locations of ``source``; return rows before and added per table.
 
     A profile row is added if no equal one is there (NULL equals NULL, ids aside). Every source row is a new visit,
     and locations are attached to the new visits only.
     """
-    def unseen(name: str, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        table = schemas.ALL_TABLES[name]
-        typed = rows.select(*[F.col(c).cast(t).alias(c) for c, t in table.columns if c != table.surrogate_key])
-        return lambda before: typed.subtract(before.select(*typed.columns))
-
     added = run_concurrently({
-        name: (lambda name=name, load=load: layer.add(name, unseen(name, load(source)))) for name, load in PROFILE_LOADS.items()
+        name: (lambda name=name: add_versions(source, layer, name)) for name in PROFILE_LOADS
     })
     visits = added["web_activity"] = layer.add("web_activity", lambda _: normalise.visit_rows(source))
     added["geo_location"] = layer.add("geo_location", lambda _: normalise.load_geo_location(source, visits).drop("geo_id"))
