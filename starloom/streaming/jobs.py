@@ -75,19 +75,24 @@ def source_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return parquet_stream(spark, path, SOURCE_SCHEMA, max_files_per_trigger)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _batch_folder(sink: str, batch_id: int) -> str:
+def batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def batch_numbers(spark: SparkSession, sink: str) -> list[int]:
+    """The numbers of the micro-batches published so far."""
+    return [int(name.split("=")[1]) for name in runs.folders(spark, sink) if name.startswith(f"{BATCH_COLUMN}=")]
+
+
 def _publish_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write a micro-batch's output once: to a fresh attempt folder, then published under its id."""
     spark = df.sparkSession
-    final = _batch_folder(sink, batch_id)
+    final = batch_folder(sink, batch_id)
     if runs.exists(spark, final):
         return
     attempt = runs.attempt_folder(final)
@@ -105,7 +110,7 @@ def start_visit_ingest(source: DataFrame, paths: StreamPaths, available_now: boo
         _publish_batch(conform(visits, WEB_ACTIVITY), paths.sink, batch_id)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_ingested_visits(spark: SparkSession, sink: str) -> DataFrame:
@@ -122,13 +127,12 @@ def start_complete_table(result: DataFrame, paths: StreamPaths, available_now: b
         _publish_batch(batch, paths.sink, batch_id)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", paths.checkpoint)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_latest_complete(spark: SparkSession, sink: str) -> DataFrame:
     """The complete result written by the latest micro-batch; no other folder is opened."""
-    batches = [int(name.split("=")[1]) for name in runs.folders(spark, sink) if name.startswith(f"{BATCH_COLUMN}=")]
-    return spark.read.parquet(_batch_folder(sink, max(batches)))
+    return spark.read.parquet(batch_folder(sink, max(batch_numbers(spark, sink))))
 
 
 def monthly_visit_counts(source: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def start_source_dedup(source: DataFrame, paths: StreamPaths, available_now: boo
         unique.writeStream.format("parquet").outputMode("append")
         .option("path", paths.sink).option("checkpointLocation", paths.checkpoint)
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 # --- event-time hourly counts with a watermark --------------------------------------------------
@@ -181,7 +185,7 @@ def start_append_files(result: DataFrame, paths: StreamPaths, available_now: boo
         result.writeStream.format("parquet").outputMode("append")
         .option("path", paths.sink).option("checkpointLocation", paths.checkpoint)
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 # --- profile upsert -----------------------------------------------------------------------------
