@@ -13,28 +13,29 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.session import work_dir
 
 #: Rows of a block, and rows that a task holds at once as candidates and as queries.
 BLOCK, SHELF, PACK = 256, 16_384, 2_048
-#: Largest size of a scaled component; with more, scores would leave the range of a long.
-LARGEST = 2.0**26
+#: Stands for the score of a row that was not found; no score is as low.
+NONE = -(2**63) + 1
 
 
 def scaled(spark_vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``(id, v)`` with integer components ``floor(scale * x)``.
+    """``(id, v)`` with integer components ``floor(scale * x)``; one beyond the range of a long is an error.
 
-    Left out are rows without an id, null vectors, and vectors with null, non-finite or very large
-    components (see ``LARGEST``).
+    Left out are rows without an id, null vectors, and vectors with null or non-finite components.
     """
-    vector = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return spark_vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & usable).select(
-        F.col(id_col).cast("long").alias("id"), vector.cast("array<int>").alias("v")
-    )
+    def component(x: Column) -> Column:
+        value = x.cast("double") * scale
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(F.raise_error(F.lit("a component is too large for a long")))
+
+    finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    vector = F.when(finite, F.transform(vector_col, component))
+    return spark_vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), vector.alias("v")).where("v IS NOT NULL")
 
 
 def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -57,8 +58,11 @@ def best_rows(queries: np.ndarray, query_rows: np.ndarray, rows: np.ndarray, ids
     edges = np.arange(0, len(rows), BLOCK)
     highs, lows = np.maximum.reduceat(vectors, edges), np.minimum.reduceat(vectors, edges)
     bounds = np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T
+    # Sums of large numbers are rounded, so their bounds get more room than that can take away.
+    room = np.abs(queries) @ np.maximum(np.abs(highs), np.abs(lows)).T * 2.0**-40
+    bounds += np.where(room < 2.0**12, 0, room)
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    scores = np.full((len(queries), k), -np.inf)
+    scores = np.full((len(queries), k), NONE)
     places = np.full((len(queries), k), len(rows))
     for turn in range(len(edges)):
         block_of = visits[:, turn]
@@ -69,20 +73,27 @@ def best_rows(queries: np.ndarray, query_rows: np.ndarray, rows: np.ndarray, ids
             q = np.flatnonzero(live & (block_of == block))
             own = slice(edges[block], edges[block] + BLOCK)
             got = _products(queries[q], vectors[own])
-            got[query_rows[q][:, None] == rows[own]] = -np.inf
+            got[query_rows[q][:, None] == rows[own]] = NONE
             at = np.broadcast_to(np.arange(len(rows))[own], got.shape)
             got, at = np.hstack([scores[q], got]), np.hstack([places[q], at])
             best = np.lexsort((at, -got), axis=1)[:, :k]
             scores[q], places[q] = np.take_along_axis(got, best, 1), np.take_along_axis(at, best, 1)
-    query, slot = np.nonzero(scores > -np.inf)
+    query, slot = np.nonzero(scores > NONE)
     return query, ids[places[query, slot]], scores[query, slot]
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    if a.shape[1] * np.abs(a).max(initial=0) * np.abs(b).max(initial=0) < 2.0**53:
-        return a @ b.T  # exact in doubles
-    exact = a.astype(np.int64) @ b.astype(np.int64).T
-    return exact.astype(np.longdouble)
+    """All inner products as exact integers; one beyond the range of a long is an error."""
+    largest = a.shape[1] * np.abs(a).max(initial=0) * np.abs(b).max(initial=0)
+    if largest < 2.0**53:
+        return (a @ b.T).astype(np.int64)  # exact in doubles
+    if largest < 2.0**62:
+        return a.astype(np.int64) @ b.astype(np.int64).T
+    whole = np.vectorize(int, otypes=[object])
+    exact = whole(a) @ whole(b).T
+    if max(exact.max(), -exact.min()) >= -NONE:
+        raise OverflowError("a score is too large for a long")
+    return exact.astype(np.int64)
 
 
 def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -112,7 +123,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 10
             return pa.table({x: pa.array([], pa.int64()) for x in names})
         query_rows, query_ids = q["row"].to_numpy(), q["id"].to_numpy()
         at, found, score = best_rows(matrix(q["v"], width), query_rows, c["row"].to_numpy(), c["id"].to_numpy(), matrix(c["v"], width), k)
-        return pa.table(dict(zip(names, (query_rows[at], query_ids[at], found, score.astype(np.int64)), strict=True)))
+        return pa.table(dict(zip(names, (query_rows[at], query_ids[at], found, score), strict=True)))
 
     keys = (F.col("pack").cast("long"), F.col("shelf").cast("long"))
     found = queries.withColumns({"pack": keys[0], "shelf": keys[1]}).groupBy("pack", "shelf").cogroup(

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from starloom.llm import vector_search
 from starloom.llm.vector_search import top_products
@@ -44,3 +45,16 @@ def test_odd_vectors_take_no_part(spark):
     assert found(spark, rows) == brute(rows, 10)
     assert found(spark, []) == []
     assert found(spark, [(0, [1.0])]) == []
+
+
+def test_large_components_keep_exact_scores(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=6) * 10.0 ** rng.integers(-1, 7)).tolist()) for i in range(400)]
+    rows += [(500, [70_000.0, 1.0, 0, 0, 0, 0]), (501, [70_000.0, 1.001, 0, 0, 0, 0])]
+    want = brute(rows, 10)
+    assert max(abs(score) for *_, score in want) > 2**53
+    assert found(spark, rows) == want
+    largest = [(0, [2.0**20, 2.0**20]), (1, [2.0**20, 2.0**20 - 8]), (2, [-(2.0**20), 2.0**20])]
+    assert found(spark, largest) == brute(largest, 10)
+    with pytest.raises(Exception, match="too large for a long"):
+        found(spark, [(0, [2.0**25]), (1, [2.0**25])])
