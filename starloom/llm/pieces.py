@@ -29,6 +29,8 @@ MARKER = "▁".encode()
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: How much worse a character without a piece scores than the worst piece.
 PENALTY = 10.0
+#: Model type whose scores are the order in which pieces were merged, and the offset of ranks in their log scores.
+MERGED, RANK_OFFSET = 2, 100
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -118,10 +120,22 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
-        """Read a SentencePiece model file. Only its pieces, scores and types are used."""
+        """Read a SentencePiece model file. Only its type and its pieces with their scores and types are used.
+
+        A merge-based model has ranks in place of log scores. Its pieces get the log scores that the law of Zipf and
+        Mandelbrot gives their ranks: frequency falls as 1 / (offset + rank). Summed ranks would favour splitting a
+        common word into many early pieces.
+        """
         with open(path, "rb") as file:
-            rows = [dict(_fields(x)) for k, x in _fields(file.read()) if k == 1]
-        return cls([r.get(1, b"") for r in rows], np.array([struct.unpack("<f", r.get(2, bytes(4)))[0] for r in rows], float), np.array([r.get(3, NORMAL) for r in rows]))
+            parts = list(_fields(file.read()))
+        rows = [dict(_fields(x)) for k, x in parts if k == 1]
+        trained = next((dict(_fields(x)) for k, x in parts if k == 2), {})
+        scores = np.array([struct.unpack("<f", r.get(2, bytes(4)))[0] for r in rows], float)
+        kinds = np.array([r.get(3, NORMAL) for r in rows])
+        if trained.get(3) == MERGED:
+            share = np.where(kinds == NORMAL, 1 / (RANK_OFFSET + np.maximum(-scores, 0)), 0)
+            scores = np.where(kinds == NORMAL, np.log(np.maximum(share, 1e-99) / share.sum()), scores)
+        return cls([r.get(1, b"") for r in rows], scores, kinds)
 
     def __post_init__(self):
         searched = np.isin(self.kinds, (NORMAL, USER))

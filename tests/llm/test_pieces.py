@@ -15,18 +15,23 @@ TEXTS = [
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return Vocabulary.read(default_model())
-
-
-@pytest.fixture(scope="module")
-def library(tmp_path_factory):
-    """The library's own unigram search over the same pieces: the model file with its type changed."""
+def unigram_file(tmp_path_factory):
+    """The model file with its type changed, so that its scores are taken as they are."""
     data = open(default_model(), "rb").read()
     at = data.index(b"\x18\x02 \x80\xfa\x01")
     path = tmp_path_factory.mktemp("model") / "unigram.model"
     path.write_bytes(data[:at] + b"\x18\x01" + data[at + 2 :])
-    return sentencepiece.SentencePieceProcessor(model_file=os.fspath(path))
+    return os.fspath(path)
+
+
+@pytest.fixture(scope="module")
+def vocabulary(unigram_file):
+    return Vocabulary.read(unigram_file)
+
+
+@pytest.fixture(scope="module")
+def library(unigram_file):
+    return sentencepiece.SentencePieceProcessor(model_file=unigram_file)
 
 
 def encode(vocabulary, texts):
@@ -37,6 +42,16 @@ def test_matches_the_library(vocabulary, library):
     assert encode(vocabulary, TEXTS) == [library.encode(t) for t in TEXTS]
 
 
+def test_ranks_of_a_merge_based_model_become_log_scores():
+    merged, own = Vocabulary.read(default_model()), sentencepiece.SentencePieceProcessor(model_file=default_model())
+    common = ["The committee published", "the second chapter of this book", "das erste Jahr", "por la parte"]
+    assert [[merged.pieces[i].decode().strip("▁") for i in ids] for ids in encode(merged, common)] == [t.split() for t in common]
+    texts = [t for t in TEXTS if "▁" not in t]
+    got = encode(merged, texts)
+    assert sum(map(len, got)) <= 1.02 * sum(len(own.encode(t)) for t in texts)
+    assert [merged.decode(np.array(ids)) for ids in got] == texts
+
+
 def test_decoding_returns_the_text(vocabulary, library):
     texts = [t for t in [*ODD_TEXTS, *TEXTS, "a  b   c", "\n x"] if "▁" not in (t or "")]
     for text, ids in zip(texts, encode(vocabulary, texts), strict=True):

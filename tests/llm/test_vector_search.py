@@ -50,7 +50,7 @@ def test_odd_vectors_take_no_part(spark):
 def test_large_components_keep_exact_scores(spark):
     rng = np.random.default_rng(5)
     rows = [(i, (rng.normal(size=6) * 10.0 ** rng.integers(-1, 7)).tolist()) for i in range(400)]
-    rows += [(500, [70_000.0, 1.0, 0, 0, 0, 0]), (501, [70_000.0, 1.001, 0, 0, 0, 0])]
+    rows += [(500, [70_000.0, 1.0, 0.0, 0.0, 0.0, 0.0]), (501, [70_000.0, 1.001, 0.0, 0.0, 0.0, 0.0])]
     want = brute(rows, 10)
     assert max(abs(score) for *_, score in want) > 2**53
     assert found(spark, rows) == want
