@@ -16,14 +16,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import audiences, changes, delta, identity, imputation, journeys, normalise, pipeline, profiles, reports, sketches, star
+from starloom.plans import (
+    areas, audiences, changes, delta, identity, imputation, journeys, live_reports, normalise, paths, pipeline, profiles, reach,
+    reports, sketches, star, structure,
+)
 from starloom.streaming import jobs as streaming
+from starloom.streaming import sessions
+
+MODULES = (
+    normalise, profiles, pipeline, star, reports, live_reports, journeys, changes, paths, audiences, reach, areas, delta, identity,
+    imputation, sketches, structure, streaming, sessions,
+)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``*_job(spark, folder)`` function, by job name."""
     found = {}
-    for module in (normalise, profiles, pipeline, star, reports, journeys, changes, audiences, delta, identity, imputation, sketches, streaming):
+    for module in MODULES:
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 found[attr[: -len("_job")]] = getattr(module, attr)
