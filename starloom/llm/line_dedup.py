@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.columns import unused
 from starloom.llm.perfect_hash import lookup
 from starloom.session import work_dir
 
@@ -46,9 +47,10 @@ def drop_repeated_lines(
     an id; then all keep the line. Existing columns named like the two new ones are replaced.
     """
     work_dir(docs.sparkSession)
-    docs = docs.drop("n_lines", "n_dropped", "_group")
+    docs = docs.drop("n_lines", "n_dropped")
+    own, = unused(docs, "_group")
     groups = math.ceil(docs.count() / GROUP_DOCS) or 1
-    docs = docs.withColumn("_group", F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)))
+    docs = docs.withColumn(own, F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +66,7 @@ def drop_repeated_lines(
             )
 
     # Lines held by several documents of a group are counted together first.
-    counted = docs.select("_group", F.col(id_col).cast("long"), text_col).mapInArrow(
+    counted = docs.select(F.col(own).alias("_group"), F.col(id_col).cast("long"), text_col).mapInArrow(
         keys, "line binary, _group long, holder long"
     ).groupBy("line", "_group").agg(F.count(F.lit(1)).alias("n"), F.max("holder").alias("last")).checkpoint()
     repeated = counted.groupBy("line").agg(F.sum("n").alias("n_docs"), F.max("last").alias("last_id")).where(
@@ -72,7 +74,7 @@ def drop_repeated_lines(
     ).checkpoint()
     hits = lookup(repeated, counted.select("line", "_group"), "line", repeated.count()).where("n_docs IS NOT NULL")
 
-    out = T.StructType([*docs.drop("_group").schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    out = T.StructType([*docs.drop(own).schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def rewrite(texts: pa.Table, lines: pa.Table) -> pa.Table:
         last = dict(zip(lines["line"].to_pylist(), lines["last_id"].to_pylist(), strict=True))
@@ -83,12 +85,12 @@ def drop_repeated_lines(
             kept.append(b"\n".join(stay).decode())
             before.append(len(all_lines))
             dropped.append(len(all_lines) - len(stay))
-        texts = texts.drop_columns("_group")
+        texts = texts.drop_columns(own)
         at = texts.column_names.index(text_col)
         texts = texts.set_column(at, text_col, pa.array(kept, pa.string()))
         return texts.append_column("n_lines", pa.array(before, pa.int64())).append_column("n_dropped", pa.array(dropped, pa.int64()))
 
-    return docs.groupBy("_group").cogroup(hits.groupBy("_group")).applyInArrow(rewrite, out)
+    return docs.groupBy(own).cogroup(hits.groupBy("_group")).applyInArrow(rewrite, out)
 
 
 def _dropped(last_id: int | None, holder: int | None) -> bool:

@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.columns import numbered
 from starloom.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -111,6 +112,8 @@ def mix_sources(
     """
     work_dir(docs.sparkSession)
     docs = docs.drop("size", "source_size", "target", "taken")
+    names = docs.columns
+    docs, (id_col, text_col, source_col) = numbered(docs, id_col, text_col, source_col)
     shards = math.isqrt(docs.count()) + 1
     order = F.xxhash64(F.lit(seed), id_col, text_col)
     sized = docs.withColumns({
@@ -148,7 +151,7 @@ def mix_sources(
         cuts = sized.join(plan, ["_source", "_shard"]).select("_source", "_shard", "size", part.alias("_part")).where("_part > 0 AND _part < size")
         plan = plan.join(whole_quotas(cuts), ["_source", "_shard"], "left").withColumn("_words", F.col("_words") + F.coalesce("_move", F.lit(0)))
     return sized.join(plan, ["_source", "_shard"]).withColumn("taken", (passes * F.col("size") + part).cast("long")).select(
-        *docs.columns, "size", "source_size", "target", "taken"
+        *(F.col(c).alias(name) for c, name in zip(docs.columns, names, strict=True)), "size", "source_size", "target", "taken"
     )
 
 
@@ -164,9 +167,7 @@ def take_words(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     pieces = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     part = F.when(rest > 0, F.array(F.array_join(F.slice(pieces, 1, rest), ""))).otherwise(F.array().cast("array<string>"))
     columns = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken")]
-    return mixed.withColumn("_texts", F.concat(F.array_repeat(text, whole), part)).withColumn(
-        text_col, F.explode("_texts")
-    ).select(*columns)
+    return mixed.withColumn(text_col, F.explode(F.concat(F.array_repeat(text, whole), part))).select(*columns)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.columns import unused
 from starloom.llm.components import connected_components
 from starloom.llm.words import LOWER, find_words, hash_runs, hash_words, mix, slices, text_buffer
 from starloom.session import work_dir
@@ -204,13 +205,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows equal in id and text one stays; texts without words all stay.
+    Of rows equal in id and text one stays; texts without words all stay, and so do near-duplicates none of which has
+    an id.
     """
+    doc, key = unused(docs, "_id", "_key")
     kept = near_duplicates(docs, size, percent, id_col, text_col).where("doc_id <=> component_id").select(
-        F.coalesce("doc_id", F.lit(LAST)).alias("_id"), F.col("text_key").alias("_key"), "n_shingles"
+        F.coalesce("doc_id", F.lit(LAST)).alias(doc), F.col("text_key").alias(key)
     ).distinct()
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), "_key": F.xxhash64(text_col)})
-    return keyed.join(kept.drop("n_shingles"), ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), key: F.xxhash64(text_col)})
+    return keyed.join(kept, [doc, key], "left_semi").dropDuplicates([doc, key]).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

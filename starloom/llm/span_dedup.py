@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.columns import unused
 from starloom.llm.words import find_words, hash_runs, hash_words, mix, slices, text_buffer
 from starloom.session import work_dir
 
@@ -223,18 +224,18 @@ def drop_repeated_spans(docs: DataFrame, size: int = 20, id_col: str = "doc_id",
     """
     work_dir(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed")
-    key = {"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), "_key": F.xxhash64(text_col)}
-    keyed = docs.withColumns(key)
-    plain = keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.col(text_col).alias("text"))
+    doc, key, gaps = unused(docs, "_id", "_key", "_ranges")
+    keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), key: F.xxhash64(text_col)})
+    plain = keyed.select(F.col(doc).alias("doc_id"), F.col(key).alias("text_key"), F.col(text_col).alias("text"))
     ranges = repeated_ranges(candidate_spans(plain, size), size).groupBy(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")
-    ).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("_ranges"))
+        F.col("doc_id").alias(doc), F.col("text_key").alias(key)
+    ).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias(gaps))
     out = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed = [], [], []
-            for text, gone in zip(batch.column(text_col), batch.column("_ranges"), strict=True):
+            for text, gone in zip(batch.column(text_col), batch.column(gaps), strict=True):
                 words = (text.as_py() or "").encode().split()
                 stay, at = [], 0
                 for gap in gone.as_py() or ():
@@ -247,7 +248,7 @@ def drop_repeated_spans(docs: DataFrame, size: int = 20, id_col: str = "doc_id",
             new = {text_col: pa.array(kept, pa.string()), "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays([new[f] if f in new else batch.column(f) for f in out.names], names=out.names)
 
-    return keyed.join(ranges, ["_id", "_key"], "left").drop("_id", "_key").mapInArrow(cut, out)
+    return keyed.join(ranges, [doc, key], "left").drop(doc, key).mapInArrow(cut, out)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
