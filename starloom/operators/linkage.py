@@ -65,7 +65,7 @@ def candidate_pairs(records: DataFrame, fields: Sequence[Field], blocks: Sequenc
     row = F.struct(F.col(id_col).alias("id"), *sorted({f.name for f in fields} | {f for block in blocks for f in block}))
     keyed = records.select(row.alias("row"), F.posexplode(keys).alias("block", "key")).where("key IS NOT NULL")
     sides = (keyed.select("key", "block", F.col("row").alias("a")), keyed.select("key", F.col("row").alias("b")))
-    pairs = join_shared(*sides, "key").where("a.id < b.id").withColumn("shared", F.array(*map(_shared, blocks)))
+    pairs = join_shared(*sides, ["key"]).where("a.id < b.id").withColumn("shared", F.array(*map(_shared, blocks)))
     return pairs.where(F.array_position("shared", True) == F.col("block") + 1).select(
         F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), "shared", F.array(*map(outcome, fields)).alias("outcomes")
     )

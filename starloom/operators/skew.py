@@ -104,14 +104,16 @@ def with_running_total(bucketed: DataFrame, keys: Sequence[str], order: Sequence
     )
 
 
-def join_shared(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = 1000) -> DataFrame:
-    """Inner join on ``key`` for small tables in which one value may be shared by very many rows of both.
+def join_shared(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = 1000) -> DataFrame:
+    """Inner join on ``keys`` where one combination of values may be shared by very many rows of both tables.
 
-    Such a value gives the product of its rows, which adaptive execution does not foresee from the size of the
+    Such a combination gives the product of its rows, which adaptive execution does not foresee from the size of the
     input. Its left rows are dealt over one part per ``rows_per_task`` of them, and its right rows go to each part.
-    Both sides are shuffled by part, since a broadcast would leave the left rows of one value in one task.
+    Both sides are shuffled by part, since a broadcast would leave the left rows of one combination in one task.
     """
-    parts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias("_parts"))
-    dealt = left.join(parts, key).withColumn("_part", F.pmod(F.xxhash64(*left.columns), "_parts").cast("int")).drop("_parts")
-    copied = right.join(parts, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
-    return dealt.join(copied.hint("merge"), [key, "_part"]).drop("_part")
+    keys = list(keys)
+    parts = left.dropna(subset=keys).groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias("_parts")).where("_parts > 1")
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(parts, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), n).cast("int")).drop("_parts")
+    copied = right.join(parts, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts")
+    return dealt.join(copied.hint("merge"), [*keys, "_part"]).drop("_part")

@@ -30,15 +30,18 @@ def visitor_retention_cohorts(web_activity: DataFrame) -> DataFrame:
 def domain_audience_overlap(web_activity: DataFrame) -> DataFrame:
     """Consumers that two domains share, with the size of both audiences.
 
-    Consumers with the same set of domains are counted together before pairs are formed.
+    Consumers with the same set of domains are counted together before pairs are formed. The pairs of each domain of a
+    set are formed apart, so that a crawler's very large set is spread over tasks.
     """
     visits = web_activity.dropna(subset=["agrid20", "domain"]).select("agrid20", "domain").distinct()
     sizes = visits.groupBy("domain").agg(F.count(F.lit(1)).alias("audience"))
     sets = visits.groupBy("agrid20").agg(F.sort_array(F.collect_set("domain")).alias("domains")).groupBy("domains").agg(
         F.count(F.lit(1)).alias("consumers")
     )
-    firsts = sets.select("domains", "consumers", F.posexplode("domains").alias("at", "domain_a"))
-    pairs = firsts.select("domain_a", F.explode(F.expr("slice(domains, at + 2, size(domains))")).alias("domain_b"), "consumers")
+    firsts = sets.select("domains", "consumers", F.posexplode("domains").alias("at", "domain_a")).select(
+        "domain_a", F.expr("slice(domains, at + 2, size(domains))").alias("others"), "consumers"
+    ).repartition("domain_a", "others")
+    pairs = firsts.select("domain_a", F.explode("others").alias("domain_b"), "consumers")
     shared = pairs.groupBy("domain_a", "domain_b").agg(F.sum("consumers").alias("shared_consumers"))
     named = {k: sizes.select(F.col("domain").alias(f"domain_{k}"), F.col("audience").alias(f"audience_{k}")) for k in "ab"}
     return shared.join(named["a"], "domain_a").join(named["b"], "domain_b").select(

@@ -30,6 +30,7 @@ from starloom.functions import (
     round_half_away_int,
 )
 from starloom.operators.keys import ordered_dense_keys, with_unique_ids
+from starloom.operators.skew import join_shared
 from starloom.plans.common import finish_run, run_concurrently, table_counts, target_layer
 from starloom.sources.tables import Layer, read_source
 
@@ -163,7 +164,7 @@ def load_geo_location(stg: DataFrame, web_activity: DataFrame) -> DataFrame:
     keys = ["agrid20", "device_id", "activity_timestamp"]
     w = web_activity.select("activity_id", *keys)
     not_null = F.col("agrid20").isNotNull() & F.col("device_id").isNotNull() & F.col("activity_timestamp").isNotNull()
-    matched = w.where(not_null).join(s.where(not_null), keys, "inner")
+    matched = join_shared(w.where(not_null), s.where(not_null), keys)
     located = matched.select("activity_id", "geo_city", "geo_postal_code", "geo_lat", "geo_long")
     return with_unique_ids(located, "geo_id")
 

@@ -47,11 +47,13 @@ def dim_date(web_activity: DataFrame) -> DataFrame:
 def dim_consumer_rows(consumers: DataFrame, demographics: DataFrame, interests: DataFrame) -> DataFrame:
     """Distinct (name, e-mail, income code, marital status, veteran Y/N) over consumer versions.
 
-    Demographics and interests are optional (left joins); a missing interests row means 'N'.
+    Demographics and interests are optional (left joins); a missing interests row means 'N'. Every side is reduced to
+    its distinct rows first, so that the versions of an id multiply by the few codes there are, not by one another.
     """
-    c = consumers.select("agrid20", "first_name", "last_name", "email")
-    d = demographics.where(F.col("agrid20").isNotNull()).select("agrid20", "estimated_income_code", "marital_status")
-    i = interests.where(F.col("agrid20").isNotNull()).select("agrid20", "il_veterans")
+    veteran = yes_no(F.col("il_veterans")).alias("veteran")
+    c = consumers.select("agrid20", "first_name", "last_name", "email").distinct()
+    d = demographics.where(F.col("agrid20").isNotNull()).select("agrid20", "estimated_income_code", "marital_status").distinct()
+    i = interests.where(F.col("agrid20").isNotNull()).select("agrid20", veteran).distinct()
     joined = c.join(d, "agrid20", "left").join(i, "agrid20", "left")
     return joined.select(
         F.col("first_name").alias("FirstName"),
@@ -59,7 +61,7 @@ def dim_consumer_rows(consumers: DataFrame, demographics: DataFrame, interests:
         F.col("email").alias("Email"),
         F.col("estimated_income_code").alias("Income_Code"),
         F.col("marital_status").alias("MaritalStatus"),
-        yes_no(F.col("il_veterans")).alias("Is_Veteran"),
+        F.coalesce("veteran", F.lit("N")).alias("Is_Veteran"),
     ).distinct()
 
 
@@ -137,7 +139,7 @@ def numbered_profiles(consumers: DataFrame, dim_consumer_df: DataFrame, properti
     versions = consumers.dropna(subset=["agrid20", "email"]).select("agrid20", "email")
     by_mail = dim_consumer_df.select(F.col("Email").alias("email"), "Consumer_ID")
     prices = properties.select("agrid20", to_double(F.col("purchase_price")).alias("Purchase_Price"))
-    rows = join_shared(versions, by_mail, "email").select("agrid20", "Consumer_ID").join(prices, "agrid20", "left")
+    rows = join_shared(versions, by_mail, ["email"]).select("agrid20", "Consumer_ID").join(prices, "agrid20", "left")
     number = F.row_number().over(Window.partitionBy("agrid20").orderBy("Consumer_ID", "Purchase_Price"))
     return rows.withColumn("_number", number)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.operators import skew
+from starloom.plans import fanout
 from starloom.plans import star as S
 from starloom.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_rows, rows_of
@@ -17,6 +18,7 @@ CASES = [
     (S.build_dim_consumer_job, S.DIM_CONSUMER_SQL),
     (S.build_dim_geography_job, S.DIM_GEOGRAPHY_SQL),
     (S.build_dim_source_job, S.DIM_SOURCE_SQL),
+    (fanout.consumer_email_fanout_job, fanout.CONSUMER_EMAIL_FANOUT_SQL),
     (S.dense_surrogate_keys_job, S.DENSE_SURROGATE_KEYS_SQL),
     (S.star_visits_by_state_job, S.STAR_VISITS_BY_STATE_SQL),
     (S.star_visits_by_income_code_job, S.STAR_VISITS_BY_INCOME_CODE_SQL),
@@ -86,15 +88,15 @@ def test_rank_within_groups_matches_window(spark):
 
 def test_rows_of_a_shared_key_are_joined_in_several_tasks(spark):
     # made-up rows: one e-mail that 500 rows share, one that a single row has, and one without a match
-    left = spark.createDataFrame([("shared", i) for i in range(500)] + [("own", 1), ("lone", 2)], "mail string, a int")
-    right = spark.createDataFrame([("shared", i) for i in range(20)] + [("own", 7)] * 2, "mail string, b int")
+    left = spark.createDataFrame([("shared", 1, i) for i in range(500)] + [("own", 1, 1), ("lone", 1, 2), (None, 1, 3)], "mail string, k int, a int")
+    right = spark.createDataFrame([("shared", 1, i) for i in range(20)] + [("own", 1, 7)] * 2 + [("own", 2, 8), (None, 1, 9)], "mail string, k int, b int")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     old = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        got = skew.join_shared(left, right, "mail", rows_per_task=50)
-        assert rows_of(got.select("mail", "a", "b")) == rows_of(left.join(right, "mail"))
+        got = skew.join_shared(left, right, ["mail", "k"], rows_per_task=50)
+        assert rows_of(got.select("mail", "k", "a", "b")) == rows_of(left.join(right, ["mail", "k"]))
         assert got.where("mail = 'shared'").select(F.spark_partition_id()).distinct().count() > 1
     finally:
         for name, value in old.items():
