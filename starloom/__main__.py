@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import (
     areas, attribution, audiences, changes, delta, fanout, identity, imputation, journeys, live_reports, normalise, paths, pipeline,
-    profiles, reach, reports, sketches, star, structure,
+    profiles, propensity, reach, reports, sketches, star, structure,
 )
 from starloom.streaming import jobs as streaming
 from starloom.streaming import sessions
 
 MODULES = (
     normalise, profiles, pipeline, star, fanout, reports, live_reports, journeys, changes, paths, attribution, audiences, reach, areas,
-    delta, identity, imputation, sketches, structure, streaming, sessions,
+    delta, identity, imputation, propensity, sketches, structure, streaming, sessions,
 )
 
 
