@@ -23,16 +23,18 @@ ORDER = ["activity_timestamp", "activity_id"]
 def next_visits(visits: DataFrame, categories: list[str]) -> DataFrame:
     """``(activity_id, category, onward)``: for each visit, the consumer's next visit to each of ``categories``.
 
-    A busy consumer is split over buckets, and a bucket's last visits look on into the buckets after it.
+    A busy consumer is split over buckets, and a bucket's last visits look on into the buckets after it. Visits are read
+    from the last to the first, so that a running value holds the next visit and each visit is read once.
     """
     ordered = range_buckets(visits, ["agrid20"], [F.col(c).asc() for c in ORDER])
-    after = Window.partitionBy("agrid20", BUCKET).orderBy(*ORDER).rowsBetween(1, Window.unboundedFollowing)
-    later = Window.partitionBy("agrid20").orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    seen = (Window.unboundedPreceding, -1)
+    after = Window.partitionBy("agrid20", BUCKET).orderBy(*(F.desc(c) for c in ORDER)).rowsBetween(*seen)
+    later = Window.partitionBy("agrid20").orderBy(F.desc(BUCKET)).rowsBetween(*seen)
     place = F.struct(*ORDER)
     wanted = {f"n{i}": F.when(F.col("category") == c, F.col("activity_id")) for i, c in enumerate(categories)}
     firsts = ordered.groupBy("agrid20", BUCKET).agg(*(F.min_by(c, F.when(c.isNotNull(), place)).alias(n) for n, c in wanted.items()))
-    carried = firsts.select("agrid20", BUCKET, *(F.first(n, ignorenulls=True).over(later).alias(f"later_{n}") for n in wanted))
-    inside = ordered.select("*", *(F.first(c, ignorenulls=True).over(after).alias(n) for n, c in wanted.items()))
+    carried = firsts.select("agrid20", BUCKET, *(F.last(n, ignorenulls=True).over(later).alias(f"later_{n}") for n in wanted))
+    inside = ordered.select("*", *(F.last(c, ignorenulls=True).over(after).alias(n) for n, c in wanted.items()))
     onward = F.array(*(F.struct(F.lit(c).alias("next"), F.coalesce(n, f"later_{n}").alias("visit")) for n, c in zip(wanted, categories, strict=True)))
     return inside.join(carried, ["agrid20", BUCKET]).select("activity_id", F.filter(onward, lambda x: x["visit"].isNotNull()).alias("onward"))
 

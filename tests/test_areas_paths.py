@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators import skew
 from starloom.plans import areas as A
@@ -79,3 +81,18 @@ def test_frequent_paths(spark, data_dir, folder, share, buckets, monkeypatch):
     rows = [tuple(r) for r in table.select("agrid20", "activity_timestamp", "activity_id", "page_level_cat1").collect()]
     want = brute_paths(rows, share)
     assert want and sorted(map(tuple, P.frequent_category_paths(table, share).collect())) == want
+
+
+def test_a_long_history_is_read_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUCKETS", 1)
+    n = 60_000  # visits of one consumer, made up for the test
+    category = F.when(F.col("id") % 7 == 0, "b").otherwise("a")
+    visits = spark.range(n).select(F.lit("x").alias("agrid20"), F.timestamp_seconds("id").alias("activity_timestamp"), F.col("id").alias("activity_id"), category.alias("category"))
+    start = time.monotonic()
+    got = {r.activity_id: {o.next: o.visit for o in r.onward} for r in P.next_visits(visits, ["a", "b"]).collect()}
+    assert time.monotonic() - start < 45
+    after, want = {}, {}
+    for i in reversed(range(n)):
+        want[i] = dict(after)
+        after["a" if i % 7 else "b"] = i
+    assert got == want
