@@ -12,6 +12,12 @@ from starloom.session import work_dir
 
 #: Longer text is compared by its digest.
 LONGEST = 64
+#: Rows that one task tests, so that its memory doesn't grow with the table.
+TASK_ROWS = 100_000
+#: Candidates tested in one job, for the same reason.
+TASK_CANDIDATES = 16
+#: Pairs of rows compared in full for each broken candidate. One is enough to rule it out; more save rounds.
+PAIRS = 1000
 
 Columns = frozenset[int]
 
@@ -37,15 +43,16 @@ def smallest_outside(agreeing: Iterable[Columns], n: int) -> list[Columns]:
 def _shared_columns(cells: DataFrame, candidates: list[Columns]) -> set[Columns]:
     """For rows that agree on a candidate: on which columns they agree in all.
 
-    Rows are reduced to the first and last of each group before they are compared, and to column sets before they are
-    collected.
+    Every row is tested on every candidate, but only by its number and a digest. Up to ``PAIRS`` pairs of rows that break
+    a candidate are then looked up and compared, and reduced to column sets before they are collected.
     """
-    keys = F.array(*(F.struct(F.lit(i).alias("candidate"), F.array(*(F.col("cells")[c] for c in sorted(s)), F.lit(b"")).alias("key")) for i, s in enumerate(candidates)))
-    groups = cells.select("cells", F.inline(keys)).groupBy("candidate", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("cells").alias("a"), F.max("cells").alias("b")
-    ).where("n > 1")
-    same = F.transform(F.arrays_zip("a", "b"), lambda x: x["a"] == x["b"])
-    return {frozenset(i for i, equal in enumerate(r.same) if equal) for r in groups.select(same.alias("same")).distinct().collect()}
+    keys = F.array(*(F.struct(F.lit(i).alias("candidate"), F.unhex(F.md5(F.concat(F.lit(b""), *(F.col("cells")[c] for c in sorted(s))))).alias("key")) for i, s in enumerate(candidates)))
+    groups = cells.select("row", F.inline(keys)).groupBy("candidate", "key").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
+    pairs = groups.select("candidate", F.pmod(F.xxhash64("key"), F.lit(PAIRS)).alias("slot"), "a", "b").dropDuplicates(["candidate", "slot"])
+    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("row")).distinct()
+    compared = cells.join(F.broadcast(wanted), "row").groupBy("a", "b").agg(F.min("cells").alias("x"), F.max("cells").alias("y"))
+    same = F.transform(F.arrays_zip("x", "y"), lambda v: v["x"] == v["y"])
+    return {frozenset(i for i, equal in enumerate(r.same) if equal) for r in compared.select(same.alias("same")).distinct().collect()}
 
 
 def smallest_keys(table: DataFrame) -> list[list[str]]:
@@ -57,14 +64,16 @@ def smallest_keys(table: DataFrame) -> list[list[str]]:
     """
     work_dir(table.sparkSession)
     names = sorted(table.columns)
-    digest = [F.when(F.col(c).isNull(), F.lit(b"")).otherwise(F.unhex(F.md5(F.col(c).cast("string").cast("binary")))) for c in names]
-    cells = table.select(F.array(*digest).alias("cells")).checkpoint()
+    # All digests are equally long, so that they can be joined without a separator.
+    digest = [F.when(F.col(c).isNull(), F.lit(bytes(16))).otherwise(F.unhex(F.md5(F.col(c).cast("string").cast("binary")))) for c in names]
+    rows = table.select(F.array(*digest).alias("cells"), F.monotonically_increasing_id().alias("row"))
+    cells = rows.repartition(1 + table.count() // TASK_ROWS, "row").checkpoint()
     agreeing: set[Columns] = set()
     tested: set[Columns] = set()
     while True:
         candidates = smallest_outside(agreeing, len(names))
         untested = [c for c in candidates if c not in tested]
-        found = _shared_columns(cells, untested) if untested else set()
+        found = set().union(*(_shared_columns(cells, untested[i : i + TASK_CANDIDATES]) for i in range(0, len(untested), TASK_CANDIDATES)))
         if frozenset(range(len(names))) in found:
             return []
         if not found:

@@ -6,7 +6,10 @@ import itertools
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starloom import schemas
+from starloom.operators import structure
 from starloom.operators.structure import smallest_keys
 from starloom.plans import structure as S
 from starloom.sources.tables import read_table
@@ -40,6 +43,23 @@ def test_keys_of_small_tables(spark):
     assert smallest_keys(table.unionByName(table.limit(1))) == []
 
 
+def test_each_task_tests_few_rows(spark, monkeypatch):
+    rows = [(i, i % 30, i // 30, None if i % 7 else "x", i % 2) for i in range(900)]
+    columns = ["p", "q", "r", "s", "t"]
+    table = spark.createDataFrame(rows, "p int, q int, r int, s string, t int").coalesce(1)
+    for name, value in {"TASK_ROWS": 100, "TASK_CANDIDATES": 2, "PAIRS": 1}.items():
+        monkeypatch.setattr(structure, name, value, raising=False)
+    dealt, shared = [], structure._shared_columns
+
+    def watched(cells, candidates):
+        dealt.append((max(r["count"] for r in cells.groupBy(F.spark_partition_id()).count().collect()), len(candidates)))
+        return shared(cells, candidates)
+
+    monkeypatch.setattr(structure, "_shared_columns", watched)
+    assert sorted(smallest_keys(table)) == brute_keys([dict(zip(columns, r, strict=True)) for r in rows], columns)
+    assert max(n for n, _ in dealt) < 200 and max(n for _, n in dealt) <= 2
+
+
 def test_references_of_the_layer(spark, small):
     values, unique, kinds = {}, {}, {}
     for name in S.LAYER_TABLES:
